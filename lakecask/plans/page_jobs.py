@@ -51,8 +51,22 @@ FROM listing_pages GROUP BY page HAVING count(*) > 1
 
 
 def land_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze records of the latest pull: one row per array element of each counted body."""
-    return ops.land_records(tables.listing_pages(spark, tables_dir))
+    """Land the latest pull's pages as the bronze snapshot and return the landed records.
+
+    One row per array element of each counted body (status 200, greatest fetch_id
+    per page); invalid bodies go to the bronze quarantine; the bronze stage is
+    stamped in the run ledger.
+    """
+    from ..runtime import new_run_dir
+    from . import layers
+    from .ledger import stamp
+    from .spec import LayerSpec
+
+    root = new_run_dir(spark, "bronze")
+    spec = LayerSpec(dataset=f"breweries_{root.rsplit('-', 1)[-1]}", root=root)
+    landed = layers.land_bronze_pages(spark, spec, tables.listing_pages(spark, tables_dir))
+    stamp(spark, spec.ledger_path, spec.dataset, "bronze")
+    return landed
 
 
 def parse_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

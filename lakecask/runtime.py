@@ -51,3 +51,35 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
     rows = small.count()
     side = F.broadcast(small) if rows <= max_rows else small
     return large.join(side, on=on, how=how)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Functions run by ``mapInPandas`` and pandas UDFs live in this package, so the
+    workers must import it. When the package is not installed on the executors,
+    a zip of it is built on the driver once per application and distributed with
+    ``SparkContext.addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zpath = tempfile.mkstemp(prefix="lakecask-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)

@@ -30,7 +30,7 @@ def type_label(col: str = "brewery_type") -> Column:
 
 
 def fit_and_predict(train: DataFrame, score: DataFrame, features: int = 1 << 16,
-                    max_iter: int = 60, reg: float = 0.05) -> DataFrame:
+                    max_iter: int = 20, reg: float = 0.05) -> DataFrame:
     """Fit on ``train`` (id, tokens, label) and return (id, predicted_type) for ``score``.
 
     Predictions are always one of the labels seen in training.

@@ -44,15 +44,16 @@ def land_batch(spark: SparkSession, fetches: DataFrame, epoch: int, landed_path:
     held = current.groupBy("page").agg(F.max("fetch_id").alias("_held"))
     winners = best.join(held, "page", "left").where(
         F.col("_held").isNull() | (F.col("fetch_id") > F.col("_held")))
-    parsed = explode_bodies(winners.select("page", "fetch_id", "bucket", "body"),
-                            keep=("page", "fetch_id", "bucket"), with_fields=True)
+    parsed = checkpoint(explode_bodies(winners.select("page", "fetch_id", "bucket", "body"),
+                                       keep=("page", "fetch_id", "bucket"), with_fields=True))
     new_rows = parsed.select(
         "page", "fetch_id", "position", F.when(F.col("is_object"), F.col("id")).alias("id"),
         "record", "bucket")
-    new_rows = checkpoint(new_rows)
     replaced = new_rows.select("page").distinct()
     kept = current.join(replaced, "page", "left_anti")
-    parquet.replace_partitions(kept.unionByName(new_rows), landed_path, ["bucket"])
+    # Materialised before the overwrite, which replaces the files ``current`` reads.
+    rewritten = checkpoint(kept.unionByName(new_rows))
+    parquet.replace_partitions(rewritten, landed_path, ["bucket"])
     bad = parsed.where(F.col("body_kind") != "array").select("page", "fetch_id", "body_kind")
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
 

@@ -36,11 +36,11 @@ def fit_and_predict(train: DataFrame, score: DataFrame, features: int = 1 << 16,
     Predictions are always one of the labels seen in training.
     """
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip",
-                            stringOrderType="frequencyDesc")
+                            stringOrderType="frequencyDesc").fit(train)
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
-    model = Pipeline(stages=[indexer, tf, lr]).fit(train)
-    labels = model.stages[0].labels
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    return to_label.transform(model.transform(score)).select("id", "predicted_type")
+    model = Pipeline(stages=[tf, lr]).fit(indexer.transform(train))
+    # The label indexer is applied to training rows only: scored rows need no label.
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
+    return to_label.transform(model.transform(score.drop("label"))).select("id", "predicted_type")

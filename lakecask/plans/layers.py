@@ -57,17 +57,24 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, table: str, schema,
     catalog.sync_partitions(spark, table)
 
 
-def build_silver(spark: SparkSession, spec: LayerSpec, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Bronze to the silver table: declared schema, no cleaning, partitioned by country, state."""
-    silver = conform(read_bronze(spark, spec), spec.schema)
+def build_silver(spark: SparkSession, spec: LayerSpec, run_ts: dt.datetime | None = None,
+                 bronze: DataFrame | None = None) -> DataFrame:
+    """Bronze to the silver table: declared schema, no cleaning, partitioned by country, state.
+
+    ``bronze`` defaults to the landed bronze snapshot of ``spec``.
+    """
+    bronze = bronze if bronze is not None else read_bronze(spark, spec)
+    silver = conform(bronze, spec.schema)
     _publish(spark, silver, spec.silver_path, spec.silver_table, spec.schema, spec.partitions)
     stamp(spark, spec.ledger_path, spec.dataset, "silver", run_ts)
     return spark.table(spec.silver_table)
 
 
-def build_masked(spark: SparkSession, spec: LayerSpec, run_ts: dt.datetime | None = None) -> DataFrame:
+def build_masked(spark: SparkSession, spec: LayerSpec, run_ts: dt.datetime | None = None,
+                 bronze: DataFrame | None = None) -> DataFrame:
     """Bronze to the pseudonymised silver table: as silver, with the masked columns digested."""
-    masked = masking.mask_columns(conform(read_bronze(spark, spec), spec.schema), spec.masked_columns)
+    bronze = bronze if bronze is not None else read_bronze(spark, spec)
+    masked = masking.mask_columns(conform(bronze, spec.schema), spec.masked_columns)
     _publish(spark, masked, spec.masked_path, spec.masked_table, spec.schema, spec.partitions)
     stamp(spark, spec.ledger_path, spec.dataset, "silver_anom", run_ts)
     return spark.table(spec.masked_table)
@@ -104,11 +111,11 @@ def gold_counts(silver: DataFrame, spec: LayerSpec) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, spec: LayerSpec, gate_passed: bool,
-               run_ts: dt.datetime | None = None) -> DataFrame:
+               run_ts: dt.datetime | None = None, silver: DataFrame | None = None) -> DataFrame:
     """Aggregate the unmasked silver table into gold and publish it, only after the gate passed."""
     if not gate_passed:
         raise StageFailed("gold is published only after the silver quality gate passed in this run")
-    gold = gold_counts(spark.table(spec.silver_table), spec)
+    gold = gold_counts(silver if silver is not None else spark.table(spec.silver_table), spec)
     _publish(spark, gold, spec.gold_path, spec.gold_table, GOLD_SCHEMA, spec.partitions)
     stamp(spark, spec.ledger_path, spec.dataset, "gold", run_ts)
     return spark.table(spec.gold_table)

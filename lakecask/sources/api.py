@@ -55,7 +55,7 @@ def fetch_page(url: str, timeout: float, attempts: int, backoff: float):
                 error = None
         except urllib.error.HTTPError as e:
             status, error = e.code, str(e)
-            body = e.read().decode("utf-8", "replace") if e.fp is not None else None
+            body = (e.read().decode("utf-8", "replace") if e.fp is not None else "") or None
         except urllib.error.URLError as e:
             missing = isinstance(e.reason, FileNotFoundError)
             status, body, error = (404 if missing else None), None, str(e.reason)

@@ -29,7 +29,7 @@ def type_label(col: str = "brewery_type") -> Column:
     return normalize_type(col)
 
 
-def fit_and_predict(train: DataFrame, score: DataFrame, features: int = 1 << 16,
+def fit_and_predict(train: DataFrame, score: DataFrame, features: int = 1 << 12,
                     max_iter: int = 20, reg: float = 0.05) -> DataFrame:
     """Fit on ``train`` (id, tokens, label) and return (id, predicted_type) for ``score``.
 

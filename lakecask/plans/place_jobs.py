@@ -102,10 +102,40 @@ def validate_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 VALIDATE_COORDINATES_SQL = f"SELECT id, latitude, longitude, lat, lon, status FROM ({CLASSIFIED_SQL})"
 
 
+def publish_quarantine(spark: SparkSession, spec, classified: DataFrame, pull_date) -> DataFrame:
+    """Send good rows on to silver and quarantined rows, with their reason and pull date,
+    to the quarantine table (partitioned by pull date); returns rows per reason.
+
+    ``classified`` is a pull's rows with ``reason`` from ``quarantine_reasons``.
+    """
+    from ..runtime import checkpoint
+    from ..sources.parquet import replace_partitions
+    from . import layers
+
+    c = checkpoint(classified)
+    layers.build_silver(spark, spec, bronze=c.where(F.col("reason").isNull()))
+    bad = c.where(F.col("reason").isNotNull()).withColumn("snapshot_date", F.lit(pull_date).cast("date"))
+    replace_partitions(bad, spec.quarantine_path, ["snapshot_date"])
+    return c.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row of the latest pull with the first rule it breaks (null when fit for silver)."""
-    rows = latest_pull(tables.listings(spark, tables_dir))
-    return places.quarantine_reasons(rows).select("id", "name", "latitude", "longitude", "reason")
+    """Each row of the latest pull with the first rule it breaks (null when fit for silver).
+
+    Good rows are published to a silver table and quarantined rows to a quarantine
+    table with their reason and pull date.
+    """
+    from ..operators.versions import latest_pull_date, rows_of_pull
+    from ..runtime import checkpoint, new_run_dir
+    from .spec import LayerSpec
+
+    listings = tables.listings(spark, tables_dir)
+    pull = latest_pull_date(listings)
+    classified = checkpoint(places.quarantine_reasons(rows_of_pull(listings, pull)))
+    root = new_run_dir(spark, "quarantine")
+    spec = LayerSpec(dataset=f"quarantine_{root.rsplit('-', 1)[-1]}", root=root)
+    publish_quarantine(spark, spec, classified, pull)
+    return classified.select("id", "name", "latitude", "longitude", "reason")
 
 
 def state_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,10 @@ class LayerSpec:
     def gold_path(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/run_ledger"

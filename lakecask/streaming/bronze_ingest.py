@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from ..functions.json_pages import explode_bodies
 from ..operators.versions import pick_greatest
-from ..runtime import checkpoint
+from ..runtime import checkpoint, path_exists
 from ..sources import parquet
-from .common import bucket_of, file_stream, path_exists, read_buckets, run_available, touched_buckets
+from .common import bucket_of, file_stream, read_buckets, run_available, touched_buckets
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("page", T.IntegerType()),

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.merge import winning_changes
-from ..runtime import checkpoint
+from ..runtime import checkpoint, path_exists
 from ..schema import API_FIELDS, CHANGE_FIELDS
 from ..sources import parquet
-from .common import bucket_of, file_stream, path_exists, read_buckets, run_available, touched_buckets
+from .common import bucket_of, file_stream, read_buckets, run_available, touched_buckets
 
 TARGET_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in API_FIELDS]

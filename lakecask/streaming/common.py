@@ -51,9 +51,3 @@ def run_available(stream: DataFrame, checkpoint_dir: str,
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

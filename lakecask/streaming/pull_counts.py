@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import file_stream, path_exists, run_available
+from ..runtime import path_exists
+from .common import file_stream, run_available
 
 STATE_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),

@@ -66,22 +66,28 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of every executor.
 
-    Functions run by ``mapInPandas`` and pandas UDFs live in this package, so the
-    workers must import it. When the package is not installed on the executors,
-    a zip of it is built on the driver once per application and distributed with
-    ``SparkContext.addPyFile``.
+    Functions run by ``mapInPandas`` and the API data source live in this package,
+    so the workers must import it. Where the shared root is a mounted path, a zip
+    of the package is written there once per application and distributed with
+    ``SparkContext.addPyFile``. On a cluster whose shared root is an object store,
+    install the package on the executors or pass it with ``--py-files`` instead.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    root = shared_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root or not os.path.isabs(local_root):
+        _SHIPPED.add(key)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    fd, zpath = tempfile.mkstemp(prefix="lakecask-", suffix=".zip")
-    os.close(fd)
+    target = os.path.join(local_root.replace("///", "/"), "lakecask", "pyfiles", key)
+    os.makedirs(target, exist_ok=True)
+    zpath = os.path.join(target, "lakecask.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(pkg_dir):
             for f in files:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregate, masking, pages as page_ops, quality
 from ..operators.conform import conform
+from ..runtime import checkpoint
 from ..schema import GOLD_SCHEMA, LANDED_API_COLUMNS
 from ..sources import catalog, parquet, raw_json
 from .ledger import stamp
@@ -36,13 +37,16 @@ def land_bronze_pages(spark: SparkSession, spec: LayerSpec, fetch_log: DataFrame
     """Land the records of a pull's counted page bodies, one JSON record per line,
     replacing the previous landing; returns the landed records.
 
-    Bodies that are not valid JSON are written, with page and fetch_id, to the
-    bronze quarantine folder instead, so those pages can be fetched again.
+    The counted bodies are decoded once; bodies that are not valid JSON arrays are
+    written, with page and fetch_id, to the bronze quarantine folder instead, so
+    those pages can be fetched again.
     """
-    records = page_ops.land_records(fetch_log)
-    bad = page_ops.invalid_bodies(fetch_log)
+    parsed = checkpoint(page_ops.counted_elements(fetch_log))
+    bad = parsed.where(F.col("body_kind") != "array").select("page", "fetch_id", "body_kind")
     bad.write.mode("overwrite").parquet(spec.bronze_quarantine_path)
-    records.select("page", "position", "id", "record").write.mode("overwrite").parquet(spec.pages_path)
+    records = parsed.where(F.col("position").isNotNull()).select(
+        "page", "position", F.when(F.col("is_object"), F.col("id")).alias("id"), "record")
+    records.write.mode("overwrite").parquet(spec.pages_path)
     return spark.read.parquet(spec.pages_path)
 
 

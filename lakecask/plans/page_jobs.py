@@ -84,3 +84,15 @@ def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields and JSON value types present in the raw records versus the declared schema."""
     return ops.schema_drift(tables.listing_pages(spark, tables_dir), API_FIELDS)
+
+
+def page_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of the latest pull that never had a successful fetch, to fetch again."""
+    return ops.coverage_gaps(tables.listing_pages(spark, tables_dir))
+
+
+PAGE_COVERAGE_GAPS_SQL = """
+SELECT page, CAST(count(*) AS INTEGER) AS fetches, arg_max(http_status, (fetched_at, fetch_id)) AS last_status,
+       max(fetched_at) AS last_fetched_at
+FROM listing_pages GROUP BY page HAVING count(*) FILTER (WHERE http_status = 200) = 0
+"""

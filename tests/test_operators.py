@@ -192,3 +192,13 @@ def test_quarantine_reasons_first_rule_and_one_copy_kept(spark):
     assert got == sorted([(" ", "null_id"), ("a", ""), ("a", "repeated_row"), ("b", "missing_name"),
                           ("c", "bad_coordinates"), ("d", "bad_coordinates"), ("e", "bad_coordinates"),
                           ("f", "")])
+
+
+def test_coverage_gaps_lists_pages_without_success(spark):
+    from lakecask.operators.pages import coverage_gaps
+    t = dt.datetime
+    rows = [(1, 1, 503, t(2026, 3, 31, 1)), (2, 1, 200, t(2026, 3, 31, 2)),
+            (3, 2, 429, t(2026, 3, 31, 1)), (4, 2, 502, t(2026, 3, 31, 3)), (5, 3, 200, t(2026, 3, 31, 1))]
+    df = spark.createDataFrame(rows, "fetch_id long, page int, http_status int, fetched_at timestamp_ntz")
+    got = [tuple(r) for r in coverage_gaps(df).collect()]
+    assert got == [(2, 2, 502, t(2026, 3, 31, 3))]

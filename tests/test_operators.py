@@ -159,6 +159,7 @@ def test_pick_greatest_nulls_first(spark):
 
 
 def test_text_normalisers(spark):
+    # Made-up types, phones, addresses and names for the test.
     rows = [("Micro ", "(555) 010-0100", " HTTPS://WWW.Brew.Example:8080/x?y ", "  Red   Heron\tAles "),
             ("  ", "no digits", "brew.example", ""),
             (None, None, "http://www.", None),
@@ -175,6 +176,7 @@ def test_text_normalisers(spark):
 
 
 def test_quarantine_reasons_first_rule_and_one_copy_kept(spark):
+    # Made-up landed rows: blank id, exact copies, blank name and broken coordinates.
     base = dict(zip([f.name for f in LANDED_SCHEMA.fields], [None] * 18))
     base.update(snapshot_date=dt.date(2026, 3, 31), landed_at=dt.datetime(2026, 3, 31, 1))
 
@@ -202,3 +204,13 @@ def test_coverage_gaps_lists_pages_without_success(spark):
     df = spark.createDataFrame(rows, "fetch_id long, page int, http_status int, fetched_at timestamp_ntz")
     got = [tuple(r) for r in coverage_gaps(df).collect()]
     assert got == [(2, 2, 502, t(2026, 3, 31, 3))]
+
+
+def test_freshness_reports_expected_stages(spark):
+    p = runstate.parse_run_state(spark.createDataFrame(
+        [("d", "2026-03-31 01:00:00", None, None, None, None)],
+        "table_name string, " + ", ".join(f"health_check_{s} string" for s in STAGES)))
+    expected = spark.createDataFrame([("d", "bronze"), ("e", "gold")], "table_name string, stage string")
+    due = {(r.table_name, r.stage): r.due
+           for r in runstate.freshness(p, dt.date(2026, 3, 31), expected=expected).collect()}
+    assert due == {("d", "bronze"): False, ("e", "gold"): True}

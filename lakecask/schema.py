@@ -62,8 +62,3 @@ RUN_LEDGER_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType(), False),
     T.StructField("run_ts", T.TimestampNTZType(), False),
 ])
-
-
-def stage_order_map():
-    """(stage, 1-based order) pairs in run order."""
-    return [(s, i + 1) for i, s in enumerate(STAGES)]

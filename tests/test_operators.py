@@ -6,7 +6,6 @@ import datetime as dt
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakecask.functions.text import hash_value, name_key, normalize_type, phone_digits, website_host
 from lakecask.operators import aggregate, masking, quality, runstate

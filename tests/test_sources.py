@@ -7,7 +7,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecask.functions.json_pages import explode_bodies

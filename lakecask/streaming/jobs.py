@@ -55,7 +55,7 @@ def streaming_pull_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "pull-counts")
     pull_counts.stream_pull_counts(
         spark, _source(tables_dir, "listings"), _schema(spark, tables_dir, "listings"),
-        f"{run}/state", f"{run}/_checkpoint")
+        f"{run}/state", f"{run}/_checkpoint", updates_path=f"{run}/updates")
     return pull_counts.pull_counts(spark, f"{run}/state")
 
 

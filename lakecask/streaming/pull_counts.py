@@ -1,10 +1,11 @@
 """Row and listing counts per pull from landed records read as a stream.
 
 Each micro-batch is reduced to one row per (snapshot_date, id) with its rows and
-late rows and written to its own epoch folder (overwritten if the epoch is
-replayed), so the state survives restarts and no row is counted twice. Late
-rows simply add to their pull's state in a later epoch; the current counts are
-an aggregate over all epochs, which a compaction can fold together.
+late rows and written to the state table partitioned by pull and epoch; a
+replayed epoch overwrites its own partitions, so the state survives restarts and
+no row is counted twice. The batch then emits fresh totals for the pulls it
+touched, reading only those pulls' state partitions, so late rows show up as an
+updated count for their pull.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..runtime import path_exists
+from ..runtime import checkpoint, path_exists
+from ..sources.parquet import replace_partitions
 from .common import file_stream, run_available
 
 STATE_SCHEMA = T.StructType([
@@ -30,12 +32,30 @@ def batch_state(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
 
 
+def _totals(state: DataFrame) -> DataFrame:
+    return state.groupBy("snapshot_date").agg(
+        F.sum("rows").alias("rows"), F.count_distinct("id").alias("listings"),
+        F.sum("late_rows").alias("late_rows"))
+
+
 def stream_pull_counts(spark: SparkSession, source_path: str, schema: T.StructType, state_path: str,
-                       checkpoint_dir: str, files_per_batch: int | None = None) -> None:
+                       checkpoint_dir: str, files_per_batch: int | None = None,
+                       updates_path: str | None = None) -> None:
+    """Fold every landed row available at ``source_path`` into the per-pull state.
+
+    With ``updates_path``, each batch also writes the current totals of the pulls
+    it touched to ``updates_path/epoch=<n>``.
+    """
     stream = file_stream(spark, source_path, schema, files_per_batch)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch_state(batch).write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
+        state = checkpoint(batch_state(batch).withColumn("epoch", F.lit(epoch)))
+        replace_partitions(state, state_path, ["snapshot_date", "epoch"])
+        if updates_path:
+            touched = [r[0] for r in state.select("snapshot_date").distinct().collect()]
+            current = spark.read.schema(STATE_SCHEMA).parquet(state_path).where(
+                F.col("snapshot_date").isin(touched))
+            _totals(current).write.mode("overwrite").parquet(f"{updates_path}/epoch={epoch}")
 
     run_available(stream, checkpoint_dir, write)
 
@@ -44,7 +64,4 @@ def pull_counts(spark: SparkSession, state_path: str) -> DataFrame:
     """Current counts per pull: rows, distinct non-null ids and late rows."""
     if not path_exists(spark, state_path):
         return spark.createDataFrame([], "snapshot_date date, rows bigint, listings bigint, late_rows bigint")
-    s = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    return s.groupBy("snapshot_date").agg(
-        F.sum("rows").alias("rows"), F.count_distinct("id").alias("listings"),
-        F.sum("late_rows").alias("late_rows"))
+    return _totals(spark.read.schema(STATE_SCHEMA).parquet(state_path))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakecask.operators.pages import land_records
 from lakecask.plans.merge_jobs import current_directory, merge_listing_changes
@@ -77,15 +78,20 @@ def test_pull_counts_and_run_status_in_batches(spark, scratch, tables_dir):
     for f in split_table(f"{tables_dir}/listings.parquet", scratch, 3):
         os.rename(f, f"{src}/{os.path.basename(f)}")
     schema = tables.listings(spark, tables_dir).schema
-    pull_counts.stream_pull_counts(spark, src, schema, f"{scratch}/state", f"{scratch}/ck1", files_per_batch=1)
+    pull_counts.stream_pull_counts(spark, src, schema, f"{scratch}/state", f"{scratch}/ck1", files_per_batch=1,
+                                   updates_path=f"{scratch}/updates")
     got = {r.snapshot_date: (r.rows, r.listings, r.late_rows)
            for r in pull_counts.pull_counts(spark, f"{scratch}/state").collect()}
-    from pyspark.sql import functions as F
     ls = tables.listings(spark, tables_dir)
     want = {r.snapshot_date: (r.rows, r.listings, r.late_rows) for r in ls.groupBy("snapshot_date").agg(
         F.count("*").alias("rows"), F.count_distinct("id").alias("listings"),
         F.count_if(F.to_date("landed_at") > F.col("snapshot_date")).alias("late_rows")).collect()}
     assert got == want
+    # Every batch emitted totals for the pulls it touched; the last emission of each pull is final.
+    updates = spark.read.parquet(f"{scratch}/updates")
+    last = {r.snapshot_date: (r.rows, r.listings, r.late_rows) for r in updates.where(
+        F.col("epoch") == updates.agg(F.max("epoch")).first()[0]).collect()}
+    assert all(last[d] == want[d] for d in last) and updates.select("epoch").distinct().count() == 3
 
     src2 = f"{scratch}/log"
     os.makedirs(src2)

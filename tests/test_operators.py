@@ -213,3 +213,22 @@ def test_freshness_reports_expected_stages(spark):
     due = {(r.table_name, r.stage): r.due
            for r in runstate.freshness(p, dt.date(2026, 3, 31), expected=expected).collect()}
     assert due == {("d", "bronze"): False, ("e", "gold"): True}
+
+
+def test_reconcile_kinds(spark):
+    t = dt.datetime
+    cols = "table_name string, " + ", ".join(f"health_check_{s} string" for s in STAGES)
+    # Made-up stored state and run log covering every kind of disagreement.
+    state = spark.createDataFrame([("d", "2026-03-31 01:00:00", "bad", "2026-03-31 03:00:00", None,
+                                    "2026-03-31 05:00:00")], cols)
+    log = log_rows(spark, [
+        (1, "d", "bronze", 1, t(2026, 3, 31, 1, 0, 0, 500000), None, "succeeded"),
+        (2, "d", "silver", 1, t(2026, 3, 31, 2), None, "succeeded"),
+        (3, "d", "dataquality", 1, t(2026, 3, 31, 4), None, "succeeded"),
+        (4, "d", "gold", 1, t(2026, 3, 31, 6), None, "succeeded"),
+        (5, "x", "bronze", 1, t(2026, 3, 31, 1), None, "succeeded"),
+        (6, "x", "silver", 1, t(2026, 3, 31, 2), None, "failed"),
+    ])
+    got = {(r.dataset, r.stage): r.kind for r in runstate.reconcile(runstate.parse_run_state(state), log).collect()}
+    assert got == {("d", "silver"): "malformed_state", ("d", "silver_anom"): "never_logged",
+                   ("d", "dataquality"): "not_stored", ("d", "gold"): "differs", ("x", "bronze"): "missing_state"}

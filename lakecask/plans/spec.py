@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 from ..schema import API_FIELDS, PARTITION_COLUMNS, SILVER_SCHEMA
 
 
+def table_key(dataset: str) -> str:
+    """A dataset name made safe for catalog table names and folder names."""
+    return re.sub(r"[^A-Za-z0-9_]", "_", dataset).lower()
+
+
 @dataclass(frozen=True)
 class LayerSpec:
     """Where and how one dataset's bronze, silver, masked silver and gold tables live.
@@ -32,7 +37,7 @@ class LayerSpec:
 
     @property
     def name(self) -> str:
-        return re.sub(r"[^A-Za-z0-9_]", "_", self.dataset).lower()
+        return table_key(self.dataset)
 
     @property
     def bronze_path(self) -> str:

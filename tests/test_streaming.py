@@ -30,9 +30,9 @@ def split_table(src: str, folder: str, parts: int, seed: int = 7):
     return paths
 
 
-@pytest.fixture()
-def tables_dir(sf001):
-    return sf001
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_change_merge_in_batches_with_restart(spark, scratch, tables_dir):

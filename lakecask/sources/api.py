@@ -41,6 +41,19 @@ class PageRange(InputPartition):
         self.first, self.last = first, last
 
 
+MAX_RETRY_AFTER = 60.0
+
+
+def retry_delay(headers, attempt: int, backoff: float) -> float:
+    """Seconds to wait before the next try: the server's Retry-After (in seconds, capped)
+    when it sends one, else exponential back-off."""
+    value = headers.get("Retry-After") if headers is not None else None
+    try:
+        return min(max(float(value), 0.0), MAX_RETRY_AFTER)
+    except (TypeError, ValueError):
+        return backoff * (2 ** (attempt - 1))
+
+
 def fetch_page(url: str, timeout: float, attempts: int, backoff: float):
     """(status, attempts, elapsed_ms, body, error) of one page, retrying transient errors."""
     import urllib.error
@@ -48,13 +61,14 @@ def fetch_page(url: str, timeout: float, attempts: int, backoff: float):
 
     status, body, error, started = None, None, None, time.monotonic()
     for attempt in range(1, attempts + 1):
+        headers = None
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 status = getattr(resp, "status", None) or 200
                 body = resp.read().decode("utf-8")
                 error = None
         except urllib.error.HTTPError as e:
-            status, error = e.code, str(e)
+            status, error, headers = e.code, str(e), e.headers
             body = (e.read().decode("utf-8", "replace") if e.fp is not None else "") or None
         except urllib.error.URLError as e:
             missing = isinstance(e.reason, FileNotFoundError)
@@ -66,7 +80,7 @@ def fetch_page(url: str, timeout: float, attempts: int, backoff: float):
         if status is not None and status not in RETRY_STATUSES:
             break
         if attempt < attempts:
-            time.sleep(backoff * (2 ** (attempt - 1)))
+            time.sleep(retry_delay(headers, attempt, backoff))
     elapsed = int((time.monotonic() - started) * 1000)
     return status, attempt, elapsed, body, error
 

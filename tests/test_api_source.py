@@ -56,3 +56,10 @@ def test_gives_up_after_attempts(monkeypatch):
     monkeypatch.setattr("urllib.request.urlopen", fake_urlopen)
     status, attempts, _, body, _ = api.fetch_page("http://example.invalid/p", 1, 3, 0.0)
     assert (status, attempts, body) == (503, 3, None)
+
+
+def test_retry_delay_prefers_retry_after():
+    assert api.retry_delay({"Retry-After": "2"}, 1, 0.5) == 2.0
+    assert api.retry_delay({"Retry-After": "9999"}, 1, 0.5) == api.MAX_RETRY_AFTER
+    assert api.retry_delay({"Retry-After": "Wed, 21 Oct 2026 07:28:00 GMT"}, 3, 0.5) == 2.0
+    assert api.retry_delay(None, 2, 0.5) == 1.0

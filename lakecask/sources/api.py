@@ -2,7 +2,8 @@
 
 ``spark.read.format("directory_api")`` splits the page numbers into ranges, one
 input partition per range, and each task fetches its pages with a timeout,
-retrying 429 and 5xx responses with exponential back-off. Every fetched page is
+retrying 429 and 5xx responses after the server's Retry-After (capped at a
+minute) or else with exponential back-off. Every fetched page is
 one row with its final status, the attempts it took and the raw body, ready for
 ``functions.json_pages.explode_bodies``.
 

@@ -14,6 +14,12 @@ def _source(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Sink buckets follow the cluster's shuffle parallelism, so one micro-batch rewrites
+    a share of the sink that shrinks as the cluster (and the table) grows."""
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _schema(spark: SparkSession, tables_dir: str, name: str):
     return tables.read_named(spark, tables_dir, name).schema
 
@@ -23,7 +29,7 @@ def incremental_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "bronze-stream")
     bronze_ingest.stream_pages(
         spark, _source(tables_dir, "listing_pages"), _schema(spark, tables_dir, "listing_pages"),
-        f"{run}/landed", f"{run}/quarantine", f"{run}/_checkpoint")
+        f"{run}/landed", f"{run}/quarantine", f"{run}/_checkpoint", buckets=_buckets(spark))
     return bronze_ingest.landed_records(spark, f"{run}/landed")
 
 
@@ -33,10 +39,11 @@ def streaming_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "change-stream")
     target = f"{run}/directory"
-    change_merge.initialise_target(current_directory(tables.listings(spark, tables_dir)), target, 16)
+    buckets = _buckets(spark)
+    change_merge.initialise_target(current_directory(tables.listings(spark, tables_dir)), target, buckets)
     change_merge.stream_changes(
         spark, _source(tables_dir, "listing_changes"), _schema(spark, tables_dir, "listing_changes"),
-        target, f"{run}/_checkpoint")
+        target, f"{run}/_checkpoint", buckets=buckets)
     return change_merge.current_records(spark, target).select(
         "id", "name", "brewery_type", "city", "state_province", "country", "phone", "website_url")
 

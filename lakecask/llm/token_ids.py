@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: Words that a worker remembers at once; it then starts anew.
 REMEMBERED = 500_000
 
@@ -21,7 +20,9 @@ class WordIds(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        #: Whether the text's preparation leaves English letters alone but for making them small.
+        self.small_letters = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("aZ") == "az"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -29,6 +30,8 @@ class WordIds(dict):
         bare = word.rstrip(string.punctuation)
         if bare and bare != word and bare.isalpha():
             ids = self[bare] + self[word[len(bare):]]
+        elif self.small_letters and word.isascii() and word.isalpha():
+            ids = array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
         else:
             ids = ids_of(self.tokenizer, word)
         self[word] = ids
@@ -36,7 +39,7 @@ class WordIds(dict):
 
 
 def ids_of(tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=4)
@@ -49,5 +52,5 @@ def load(path: str):
     if tokenizer.encode("a  b", add_special_tokens=False).ids == [
             i for word in "ab" for i in tokenizer.encode(word, add_special_tokens=False).ids]:
         known = WordIds(tokenizer)
-        return lambda text: b"".join(map(known.__getitem__, text.split(" ")))
+        return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
     return lambda text: ids_of(tokenizer, text)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_named
-from . import bpe, packing, personal_data, quality_rules, secrets
+from . import (bpe, embedding_duplicates, near_duplicates, packing, personal_data, quality_classifier,
+               quality_rules, secrets)
 from .spans import listed, of_kinds
 
 
@@ -59,3 +60,19 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its place in the packed sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, tables_dir), vocabulary("word_bpe_49k.json"), with_ids=False)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the chance that it is of good quality, and whether it is kept."""
+    scored = quality_classifier.classify_quality(documents(spark, tables_dir), read_named(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "quality_score", (F.coalesce("quality_score", F.lit(1.0)) >= 0.5).alias("kept"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of four-word shingles and its group of near duplicates."""
+    return near_duplicates.find_near_duplicates(documents(spark, tables_dir), words=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: how many others of its label are nearly parallel, and its group of them."""
+    return embedding_duplicates.find_near_vectors(read_named(spark, tables_dir, "embeddings"))

@@ -200,3 +200,13 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
     return joined.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"),
                          F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the document with the least key of each group of near duplicates, with all its columns.
+
+    Rows equal in key and text are one document and leave one row. Documents without a key
+    stay unless such a row repeats them.
+    """
+    found = find_near_duplicates(docs, text, key, words, percent)
+    return docs.join(found.where(~F.col("kept")).select(key).distinct(), key, "left_anti").select(docs.columns).dropDuplicates([key, text])

@@ -87,6 +87,21 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"key {kind}, fingerprint binary, size long, bands array<long>")
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key may be a node of ``wanted``, found without moving a text.
+
+    The wanted keys set bits in maps of 4 KB. There are at most ``PLACES / 256`` maps, so
+    they can be broadcast whatever the number of keys.
+    """
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(128 * PLACES)) + 1
+    maps = wanted.select(place("node").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("map")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bit = F.bitmap_bit_position(place("key")).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return docs.join(F.broadcast(maps), F.bitmap_bucket_number(place("key")) == F.col("map")).where(is_set).select(docs.columns)
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(node, shingles) for the classes in ``wanted``, made again from a text of each."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +112,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 ["node", "fingerprint", "shingles"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    texts = docs.join(wanted.select(F.col("node").alias("key")), "key", "left_semi").select("key", "text")
+    texts = _likely(docs, wanted).join(wanted.select(F.col("node").alias("key")), "key", "left_semi").select("key", "text")
     return (texts.mapInArrow(make, f"node {kind}, fingerprint binary, shingles binary")
             .join(wanted, ["node", "fingerprint"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"))
 

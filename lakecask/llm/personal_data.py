@@ -67,7 +67,7 @@ def _valid_iban(found: Column) -> Column:
         code = F.ascii(char)
         return F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48) % 97
 
-    return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1)
+    return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
 SEARCHES = {

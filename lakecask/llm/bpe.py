@@ -61,11 +61,12 @@ class ByteBpe:
         self.pairs = np.array(sorted(ranks), dtype=np.int64)
         self.ranks = np.array([ranks[p] for p in self.pairs.tolist()], dtype=np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int32)
-        self.bytes_of = [b""] * (max([*vocab.values(), *special.values()]) + 1)
+        bytes_of = [b""] * (max([*vocab.values(), *special.values()]) + 1)
         for token, i in vocab.items():
-            self.bytes_of[i] = bytes(byte_of[c] for c in token) if token not in special else token.encode()
+            bytes_of[i] = bytes(byte_of[c] for c in token) if token not in special else token.encode()
         for token, i in special.items():
-            self.bytes_of[i] = token.encode()
+            bytes_of[i] = token.encode()
+        self.token_bytes = np.array([*bytes_of, None], dtype=object)[:-1]
         self.special = special
         self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         #: Ids, as bytes of little-endian 32-bit numbers, of words after a space and of other pieces.
@@ -185,8 +186,8 @@ class ByteBpe:
                 some, size = [], 0
         yield from self.encode(some)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(self.token_bytes[ids].tolist()).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=4)
@@ -217,7 +218,8 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         bpe = load(vocabulary)
-        return pa.array([None if x is None else bpe.decode(x) for x in (y.as_py() for y in lists)], pa.string())
+        ids, ends, known = lists.values.to_numpy(False), lists.offsets.to_numpy(), lists.is_valid().to_pylist()
+        return pa.array([bpe.decode(ids[a:b]) if k else None for a, b, k in zip(ends, ends[1:], known)], pa.string())
 
     return decode(ids)
 

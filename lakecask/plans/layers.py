@@ -9,6 +9,7 @@ stamps the stage in the run ledger. A failure raises before the stamp.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,24 +90,29 @@ def gate_report(silver: DataFrame, keys) -> DataFrame:
     return quality.quality_report(silver.select(*keys), keys).select("check", "order", "observed", "passed")
 
 
+@dataclass(frozen=True)
+class GatePassed:
+    """Proof that the silver checks passed for one table; ``enforce_gate`` gives it."""
+
+    silver_table: str
+    checks: tuple
+
+
 def enforce_gate(spark: SparkSession, spec: LayerSpec, silver: DataFrame | None = None,
-                 run_ts: dt.datetime | None = None) -> list:
+                 run_ts: dt.datetime | None = None) -> GatePassed:
     """Run the silver checks; raise naming the first failed check, else stamp dataquality.
 
-    On a duplicate-key failure the message lists up to twenty duplicated ids; the
-    full list is ``quality.duplicate_keys`` over the same table.
+    On a duplicate-key failure all duplicated keys are written to the spec's
+    ``duplicates_path``, which the message names.
     """
     silver = silver if silver is not None else spark.table(spec.silver_table)
     rows = gate_report(silver, list(spec.keys)).collect()
     failed = [r for r in sorted(rows, key=lambda r: r["order"]) if not r["passed"]]
-    if failed:
-        sample = None
-        if failed[0]["check"] == "duplicate_keys":
-            sample = [r[spec.keys[0]] for r in
-                      quality.duplicate_keys(silver, list(spec.keys)).limit(20).collect()]
-        quality.enforce(rows, sample)
+    if failed and failed[0]["check"] == "duplicate_keys":
+        quality.duplicate_keys(silver, list(spec.keys)).write.mode("overwrite").parquet(spec.duplicates_path)
+    quality.enforce(rows, spec.duplicates_path)
     stamp(spark, spec.ledger_path, spec.dataset, "dataquality", run_ts)
-    return rows
+    return GatePassed(spec.silver_table, tuple(rows))
 
 
 def gold_counts(silver: DataFrame, spec: LayerSpec) -> DataFrame:
@@ -114,11 +120,11 @@ def gold_counts(silver: DataFrame, spec: LayerSpec) -> DataFrame:
     return aggregate.count_by(silver, spec.dims).select(*[f.name for f in GOLD_SCHEMA.fields])
 
 
-def build_gold(spark: SparkSession, spec: LayerSpec, gate_passed: bool,
+def build_gold(spark: SparkSession, spec: LayerSpec, gate: GatePassed | None,
                run_ts: dt.datetime | None = None, silver: DataFrame | None = None) -> DataFrame:
     """Aggregate the unmasked silver table into gold and publish it, only after the gate passed."""
-    if not gate_passed:
-        raise StageFailed("gold is published only after the silver quality gate passed in this run")
+    if gate is None or gate.silver_table != spec.silver_table:
+        raise StageFailed(f"gold is published only after the quality gate passed for {spec.silver_table}")
     gold = gold_counts(silver if silver is not None else spark.table(spec.silver_table), spec)
     _publish(spark, gold, spec.gold_path, spec.gold_table, GOLD_SCHEMA, spec.partitions)
     stamp(spark, spec.ledger_path, spec.dataset, "gold", run_ts)

@@ -62,7 +62,7 @@ def land_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     stamped in the run ledger.
     """
     root = new_run_dir(spark, "bronze")
-    spec = LayerSpec(dataset=f"breweries_{root.rsplit('-', 1)[-1]}", root=root)
+    spec = LayerSpec(dataset=f"directory_{root.rsplit('-', 1)[-1]}", root=root)
     landed = layers.land_bronze_pages(spark, spec, tables.listing_pages(spark, tables_dir))
     stamp(spark, spec.ledger_path, spec.dataset, "bronze")
     return landed

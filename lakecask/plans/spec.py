@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -11,8 +12,12 @@ from ..schema import API_FIELDS, PARTITION_COLUMNS, SILVER_SCHEMA
 
 
 def table_key(dataset: str) -> str:
-    """A dataset name made safe for catalog table names and folder names."""
-    return re.sub(r"[^A-Za-z0-9_]", "_", dataset).lower()
+    """A dataset name made safe for catalog table names and folder names.
+
+    A name that had to be changed gets a checksum, so that no two datasets share a key.
+    """
+    safe = re.sub(r"[^A-Za-z0-9_]", "_", dataset).lower()
+    return safe if safe == dataset else f"{safe}_{zlib.crc32(dataset.encode()):08x}"
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,10 @@ class LayerSpec:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def duplicates_path(self) -> str:
+        return f"{self.root}/duplicate_keys"
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/run_ledger"

@@ -2,8 +2,8 @@
 
 ``spark.read.format("directory_api")`` splits the page numbers into ranges, one
 input partition per range, and each task fetches its pages with a timeout,
-retrying 429 and 5xx responses after the server's Retry-After (capped at a
-minute) or else with exponential back-off. Every fetched page is
+retrying 429 and 5xx responses after the server's Retry-After or else with
+exponential back-off. A page that still fails then fails the read and is named. Every fetched page is
 one row with its final status, the attempts it took and the raw body, ready for
 ``functions.json_pages.explode_bodies``.
 
@@ -15,6 +15,7 @@ Options:
     timeout              seconds per request (default 10)
     attempts             tries per page (default 3)
     backoff              first retry delay in seconds, doubled each retry (default 0.5)
+    failures             ``raise`` (default), or ``keep`` to get failed pages as rows
 
 Task retries refetch their pages, so land the fetched rows once (for example
 with ``land_raw``) and read the landed copy afterwards.
@@ -22,6 +23,7 @@ with ``land_raw``) and read the landed copy afterwards.
 
 from __future__ import annotations
 
+import http.client
 import time
 from typing import Iterator
 
@@ -34,6 +36,10 @@ FETCH_SCHEMA = "page int, http_status int, attempts int, elapsed_ms int, body st
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 
+class PageFailed(RuntimeError):
+    """A page couldn't be fetched, so the pull isn't whole."""
+
+
 class PageRange(InputPartition):
     """Pages ``first`` to ``last`` inclusive, fetched by one task."""
 
@@ -42,15 +48,12 @@ class PageRange(InputPartition):
         self.first, self.last = first, last
 
 
-MAX_RETRY_AFTER = 60.0
-
-
 def retry_delay(headers, attempt: int, backoff: float) -> float:
-    """Seconds to wait before the next try: the server's Retry-After (in seconds, capped)
+    """Seconds to wait before the next try: the server's Retry-After (in seconds)
     when it sends one, else exponential back-off."""
     value = headers.get("Retry-After") if headers is not None else None
     try:
-        return min(max(float(value), 0.0), MAX_RETRY_AFTER)
+        return max(float(value), 0.0)
     except (TypeError, ValueError):
         return backoff * (2 ** (attempt - 1))
 
@@ -76,8 +79,8 @@ def fetch_page(url: str, timeout: float, attempts: int, backoff: float):
             status, body, error = (404 if missing else None), None, str(e.reason)
             if missing:
                 break
-        except TimeoutError as e:
-            status, body, error = None, None, f"timeout: {e}"
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as e:  # cut off while it was read
+            status, body, error = None, None, f"{type(e).__name__}: {e}"
         if status is not None and status not in RETRY_STATUSES:
             break
         if attempt < attempts:
@@ -95,6 +98,7 @@ class DirectoryApiReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 10))
         self.attempts = max(1, int(options.get("attempts", 3)))
         self.backoff = float(options.get("backoff", 0.5))
+        self.keep_failures = options.get("failures", "raise") == "keep"
 
     def partitions(self):
         return [PageRange(p, min(p + self.chunk - 1, self.pages))
@@ -104,6 +108,8 @@ class DirectoryApiReader(DataSourceReader):
         for page in range(partition.first, partition.last + 1):
             url = self.url.format(page=page, per_page=self.per_page)
             status, tries, elapsed, body, error = fetch_page(url, self.timeout, self.attempts, self.backoff)
+            if status != 200 and not self.keep_failures:
+                raise PageFailed(f"page {page} failed after {tries} tries with status {status}: {error}")
             yield page, status, tries, elapsed, body, error
 
 

@@ -6,6 +6,8 @@ import io
 import os
 import urllib.error
 
+import pytest
+
 from lakecask.sources import api
 
 
@@ -17,11 +19,13 @@ def test_reads_pages_in_parallel(spark, scratch):
             with open(f"{folder}/page-{p}.json", "w") as f:
                 f.write(f'[{{"id": "{p}"}}]')
     df = api.read_api(spark, f"file://{folder}/page-{{page}}.json", 7, pages_per_partition=2,
-                      attempts=2, backoff=0.01)
+                      attempts=2, backoff=0.01, failures="keep")
     assert df.rdd.getNumPartitions() == 4
     got = {r.page: (r.http_status, r.body) for r in df.collect()}
     assert got[5] == (404, None)
     assert got[3] == (200, '[{"id": "3"}]') and len(got) == 7
+    with pytest.raises(Exception, match="page 5 failed"):
+        api.read_api(spark, f"file://{folder}/page-{{page}}.json", 7, attempts=1).collect()
 
 
 class _Resp(io.BytesIO):
@@ -60,6 +64,6 @@ def test_gives_up_after_attempts(monkeypatch):
 
 def test_retry_delay_prefers_retry_after():
     assert api.retry_delay({"Retry-After": "2"}, 1, 0.5) == 2.0
-    assert api.retry_delay({"Retry-After": "9999"}, 1, 0.5) == api.MAX_RETRY_AFTER
+    assert api.retry_delay({"Retry-After": "9999"}, 1, 0.5) == 9999.0
     assert api.retry_delay({"Retry-After": "Wed, 21 Oct 2026 07:28:00 GMT"}, 3, 0.5) == 2.0
     assert api.retry_delay(None, 2, 0.5) == 1.0

@@ -42,8 +42,9 @@ def test_silver_masked_gold_properties(spark, spec):
     with pytest.raises(QualityCheckFailed, match="duplicate_keys"):
         layers.enforce_gate(spark, spec)
     with pytest.raises(layers.StageFailed):
-        layers.build_gold(spark, spec, gate_passed=False)
-    gold = layers.build_gold(spark, spec, gate_passed=True)
+        layers.build_gold(spark, spec, None)
+    assert spark.read.parquet(spec.duplicates_path).count() == 1
+    gold = layers.build_gold(spark, spec, layers.GatePassed(spec.silver_table, ()))
     assert gold.agg(F.sum("aggregated")).first()[0] == 5
     assert {r.brewery_type for r in gold.collect()} == {"micro", None, "MICRO", "micro "}
     stamped = {r.stage for r in current_state(spark, spec.ledger_path).collect()}
@@ -60,9 +61,9 @@ def test_rerun_changes_nothing(spark, spec):
 def test_gate_passes_on_clean_silver(spark, spec):
     layers.land_bronze(spark, spec, small_bronze(spark).where(F.col("id").isin("2", "3")))
     layers.build_silver(spark, spec)
-    rows = layers.enforce_gate(spark, spec)
-    assert all(r["passed"] for r in rows)
-    assert layers.build_gold(spark, spec, gate_passed=True).count() == 2
+    gate = layers.enforce_gate(spark, spec)
+    assert all(r["passed"] for r in gate.checks)
+    assert layers.build_gold(spark, spec, gate).count() == 2
 
 
 def test_daily_run_stops_after_failed_gate(spark, sf001):

@@ -232,3 +232,18 @@ def test_reconcile_kinds(spark):
     got = {(r.dataset, r.stage): r.kind for r in runstate.reconcile(runstate.parse_run_state(state), log).collect()}
     assert got == {("d", "silver"): "malformed_state", ("d", "silver_anom"): "never_logged",
                    ("d", "dataquality"): "not_stored", ("d", "gold"): "differs", ("x", "bronze"): "missing_state"}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_zone_less_times_ignore_the_session_zone(spark, zone):
+    # Invented runs across the hour that New York skips in March 2026.
+    log = spark.sql("""SELECT 'd' AS dataset, 'bronze' AS stage, 'succeeded' AS status, 1L AS run_id, 1 AS attempt,
+        timestamp_ntz'2026-03-08 02:30:00.9' AS started_at, timestamp_ntz'2026-03-08 03:30:00.9' AS finished_at""")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert runstate.pivot_run_state(log).first().health_check_bronze == "2026-03-08 02:30:00"
+        seconds = runstate.seconds_between(log.started_at, log.finished_at)
+        assert log.select(seconds.alias("s")).first().s == 3600.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

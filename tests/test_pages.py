@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from lakecask.functions.json_pages import explode_bodies
 from lakecask.plans import page_jobs
 from tests.conftest import assert_same_rows
 from tests.pages_reference import API, counted, kind, load_pages, text
@@ -113,3 +114,11 @@ def test_conform_to_schema_columns(spark, sf001):
     df = page_jobs.conform_to_schema(spark, sf001)
     assert df.columns == ["page", "position", *API]
     assert all(t == "string" for _, t in df.dtypes[2:])
+
+
+def test_odd_bodies_are_decoded_or_named(spark):
+    # Made-up bodies: half a surrogate pair, cut short, an object, and none.
+    bodies = [(1, '[{"id": "a\\ud83d"}]'), (2, '[{"id": "a"'), (3, '{"id": 1}'), (4, None)]
+    rows = explode_bodies(spark.createDataFrame(bodies, "fetch_id long, body string"), keep=("fetch_id",)).collect()
+    assert {r.fetch_id: (r.body_kind, r.id) for r in rows} == {
+        1: ("array", "a?"), 2: ("invalid", None), 3: ("other", None), 4: ("null", None)}

@@ -140,3 +140,14 @@ def test_explode_bodies_odd_bodies(spark):
     assert by[(1, 1)].is_object is False and by[(1, 1)].record == "7"
     assert [by[(k, None)].body_kind for k in (2, 3, 4, 5)] == ["invalid", "other", "array", "null"]
     assert by[(6, 0)].id == "12" and by[(6, 0)].name == "São" and by[(6, 0)].city == "true"
+
+
+def test_a_table_follows_its_new_folder(spark, scratch):
+    from lakecask.sources import catalog
+    name = f"layer_silver.moved_{abs(hash(scratch)) % 10**9}"
+    for folder, value in (("a", "1"), ("b", "2")):
+        df = spark.createDataFrame([(value, "x")], "v string, p string")
+        df.write.partitionBy("p").parquet(f"{scratch}/{folder}")
+        catalog.register_table(spark, name, df.schema, f"{scratch}/{folder}", ["p"])
+        catalog.sync_partitions(spark, name)
+        assert [r.v for r in spark.table(name).collect()] == [value]

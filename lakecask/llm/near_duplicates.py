@@ -87,19 +87,19 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"key {kind}, fingerprint binary, size long, bands array<long>")
 
 
-def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key may be a node of ``wanted``, found without moving a text.
+def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` may be in ``wanted`` (one column), found without moving a row.
 
-    The wanted keys set bits in maps of 4 KB. There are at most ``PLACES / 256`` maps, so
-    they can be broadcast whatever the number of keys.
+    The wanted values set bits in maps of 4 KB. There are at most ``PLACES / 256`` maps, so
+    they can be broadcast whatever the number of values.
     """
-    place = lambda key: F.pmod(F.xxhash64(key), F.lit(128 * PLACES)) + 1
-    maps = wanted.select(place("node").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("map")).agg(
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(128 * PLACES)) + 1
+    maps = wanted.select(place(wanted.columns[0]).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("map")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-    bit = F.bitmap_bit_position(place("key")).cast("int")
+    bit = F.bitmap_bit_position(place(column)).cast("int")
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
-    return docs.join(F.broadcast(maps), F.bitmap_bucket_number(place("key")) == F.col("map")).where(is_set).select(docs.columns)
+    return rows.join(F.broadcast(maps), F.bitmap_bucket_number(place(column)) == F.col("map")).where(is_set).select(rows.columns)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -112,7 +112,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 ["node", "fingerprint", "shingles"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    texts = _likely(docs, wanted).join(wanted.select(F.col("node").alias("key")), "key", "left_semi").select("key", "text")
+    keys = wanted.select(F.col("node").alias("key")).distinct()
+    texts = _likely(docs, "key", keys).join(keys, "key").select("key", "text")
     return (texts.mapInArrow(make, f"node {kind}, fingerprint binary, shingles binary")
             .join(wanted, ["node", "fingerprint"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"))
 
@@ -197,8 +198,9 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     classes = stored(sketches.where("size > 0 and key is not null").groupBy("fingerprint").agg(
         F.min("key").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands")), "classes")
     banded = classes.select("node", "size", "fingerprint", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min(F.struct("node", "size")).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(banded.join(shared.select("band", "least"), "band"), "members")
+    shared = stored(banded.groupBy("band").agg(F.min(F.struct("node", "size")).alias("least"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").drop("n"), "buckets")
+    members = stored(_likely(banded, "band", shared.select("band")).join(shared, "band"), "members")
 
     sets = stored(_sets(source, members.select("node", "fingerprint").distinct(), words), "shingles")
     pairs = members.where((F.col("node") != F.col("least.node"))

@@ -132,11 +132,13 @@ def build_gold(spark: SparkSession, spec: LayerSpec, gate: GatePassed | None,
 
 
 def publish_all(spark: SparkSession, spec: LayerSpec) -> None:
-    """Silver, masked silver and gold written and published from the current bronze."""
-    build_silver(spark, spec)
+    """Silver, masked silver and gold written and published from the current bronze.
+
+    Past a failed quality gate this raises, with both silver tables published but not gold.
+    """
+    silver = build_silver(spark, spec)
     build_masked(spark, spec)
-    gold = gold_counts(spark.table(spec.silver_table), spec)
-    _publish(spark, gold, spec.gold_path, spec.gold_table, GOLD_SCHEMA, spec.partitions)
+    build_gold(spark, spec, enforce_gate(spark, spec, silver))
 
 
 def bronze_from_pull(rows: DataFrame) -> DataFrame:
@@ -144,13 +146,19 @@ def bronze_from_pull(rows: DataFrame) -> DataFrame:
     return rows.select(*LANDED_API_COLUMNS)
 
 
+def place_counts(rows: DataFrame, by=("country", "state"), distinct_of: str | None = None) -> DataFrame:
+    """Rows per place, or distinct values of ``distinct_of`` with null counted as one value."""
+    counted = F.count(F.lit(1))
+    if distinct_of:
+        counted = F.count_distinct(F.col(distinct_of)) + F.max(F.col(distinct_of).isNull().cast("int"))
+    return rows.groupBy(*by).agg(counted.cast("bigint").alias("rows"))
+
+
 def partition_row_counts(spark: SparkSession, table: str, by=("country", "state"),
                          distinct_of: str | None = None) -> DataFrame:
-    """Per catalog partition of ``table``: rows (or distinct values of ``distinct_of``,
-    null counted as one value). Reads only the partitions the catalog lists."""
-    t = spark.table(table)
-    if distinct_of:
-        c = F.col(distinct_of)
-        distinct = F.count_distinct(c) + F.max(c.isNull().cast("int"))
-        return t.groupBy(*by).agg(distinct.cast("bigint").alias("rows"))
-    return t.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+    """``place_counts`` for each partition that the catalog lists, 0 for one without files."""
+    listed = catalog.partition_values(spark, table, by)
+    counts = place_counts(spark.table(table), by, distinct_of).select(
+        "rows", *[F.col(c).alias(f"_{c}") for c in by])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    return listed.join(counts, same, "left").select(*by, F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators.merge import apply_changes, winning_changes
 from ..operators.versions import latest_pull, pick_greatest, version_order
-from ..runtime import checkpoint, new_run_dir
+from ..runtime import new_run_dir
 from ..schema import API_FIELDS, PARTITION_COLUMNS, SILVER_SCHEMA
-from ..sources import parquet, tables
+from ..sources import published, tables
 
 
 def current_directory(listings: DataFrame) -> DataFrame:
@@ -21,14 +21,13 @@ def current_directory(listings: DataFrame) -> DataFrame:
 def merge_into_table(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` to the directory table at ``path`` and write it back in place.
 
-    The merged rows are checkpointed under the shared folder before the overwrite,
-    so the write never reads the files it replaces. Applying the same feed again
-    gives the same table.
+    The merged rows are written beside the old ones and published in one step, so a job
+    that stops midway leaves the table as it was. Applying the same feed again gives the
+    same table.
     """
-    current = parquet.read_partitioned(spark, path, SILVER_SCHEMA)
-    merged = checkpoint(apply_changes(current, winning_changes(changes)))
-    parquet.write_partitioned(merged, path, PARTITION_COLUMNS)
-    return parquet.read_partitioned(spark, path, SILVER_SCHEMA)
+    current = published.read_published(spark, path, SILVER_SCHEMA)
+    published.replace_table(apply_changes(current, winning_changes(changes)), path, PARTITION_COLUMNS)
+    return published.read_published(spark, path, SILVER_SCHEMA)
 
 
 def merge_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def merge_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     and return the merged table."""
     path = f"{new_run_dir(spark, 'merge')}/directory"
     base = current_directory(tables.listings(spark, tables_dir))
-    parquet.write_partitioned(base, path, PARTITION_COLUMNS)
+    published.replace_table(base, path, PARTITION_COLUMNS)
     merged = merge_into_table(spark, path, tables.listing_changes(spark, tables_dir))
     return merged.select(*API_FIELDS)
 
@@ -65,6 +64,5 @@ FROM j WHERE op = 'upsert' OR (op IS NULL AND in_base)
 
 STREAMING_CHANGE_MERGE_SQL = (
     "SELECT id, name, brewery_type, city, state_province, country, phone, website_url FROM ("
-    + MERGE_LISTING_CHANGES_SQL.replace("nullif(country, '') AS country", "country")
-    .replace("nullif(state, '') AS state", "state") + ")"
+    + MERGE_LISTING_CHANGES_SQL + ")"
 )

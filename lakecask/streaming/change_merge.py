@@ -2,8 +2,8 @@
 
 The target table keeps, for every listing, its current record, a tombstone flag
 and the (changed_at, change_id) of the change applied last. A micro-batch first
-reduces its changes to one winner per listing, then rewrites only the target
-buckets those listings fall in: a winner applies only when it is greater than the
+reduces its changes to one winner per listing, then publishes new versions of only the
+target buckets those listings fall in: a winner applies only when it is greater than the
 change already applied, so late, replayed or re-executed batches have no effect
 and the result does not depend on arrival order.
 """
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.merge import winning_changes
-from ..runtime import checkpoint, path_exists
-from ..schema import API_FIELDS, CHANGE_FIELDS
-from ..sources import parquet
-from .common import bucket_of, file_stream, read_buckets, run_available, touched_buckets
+from ..runtime import checkpoint
+from ..schema import API_FIELDS, CHANGE_FIELDS, PARTITION_COLUMNS
+from ..sources import published
+from .common import bucket_count, bucket_of, file_stream, rows_of_buckets, run_available
 
 TARGET_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in API_FIELDS]
@@ -34,18 +34,15 @@ def initialise_target(base: DataFrame, target_path: str, buckets: int) -> None:
     init = base.select(*API_FIELDS, F.lit(False).alias("deleted"),
                        F.lit(None).cast("timestamp_ntz").alias("applied_at"),
                        F.lit(None).cast("bigint").alias("applied_change_id"),
-                       bucket_of(F.col("id"), buckets).alias("bucket"))
-    parquet.write_partitioned(init, target_path, ["bucket"])
+                       bucket_of(F.col("id"), bucket_count(base.sparkSession, target_path, buckets)).alias("bucket"))
+    published.replace_partitions(init, target_path, "bucket")
 
 
 def merge_batch(spark: SparkSession, changes: DataFrame, target_path: str, buckets: int) -> None:
     """Apply one micro-batch of changes to the touched buckets of the target."""
-    winners = winning_changes(changes).withColumn("bucket", bucket_of(F.col("listing_id"), buckets))
-    winners = checkpoint(winners)
-    touched = touched_buckets(winners)
-    if not touched:
-        return
-    current = read_buckets(spark, target_path, TARGET_SCHEMA, touched, path_exists(spark, target_path))
+    buckets = bucket_count(spark, target_path, buckets)
+    winners = checkpoint(winning_changes(changes).withColumn("bucket", bucket_of(F.col("listing_id"), buckets)))
+    current = rows_of_buckets(published.read_published(spark, target_path, TARGET_SCHEMA), winners)
     w = winners.select(F.col("listing_id").alias("id"), F.col("op").alias("_op"),
                        F.col("changed_at").alias("_at"), F.col("change_id").alias("_cid"),
                        *[F.col(c).alias(f"_new_{c}") for c in CHANGE_FIELDS])
@@ -68,8 +65,7 @@ def merge_batch(spark: SparkSession, changes: DataFrame, target_path: str, bucke
         F.when(newer, F.col("_cid")).otherwise(F.col("applied_change_id")).alias("applied_change_id"),
         bucket_of(F.col("id"), buckets).alias("bucket"),
     ]
-    merged = checkpoint(j.select(*cols))
-    parquet.replace_partitions(merged, target_path, ["bucket"])
+    published.replace_partitions(j.select(*cols), target_path, "bucket")
 
 
 def stream_changes(spark: SparkSession, source_path: str, schema: T.StructType, target_path: str,
@@ -81,6 +77,10 @@ def stream_changes(spark: SparkSession, source_path: str, schema: T.StructType,
 
 
 def current_records(spark: SparkSession, target_path: str) -> DataFrame:
-    """The live directory: target rows that are not tombstones."""
-    t = parquet.read_partitioned(spark, target_path, TARGET_SCHEMA)
-    return t.where(~F.col("deleted")).select(*API_FIELDS)
+    """The live directory: target rows that are not tombstones.
+
+    An empty country or state is null, as in the tables partitioned by them.
+    """
+    t = published.read_published(spark, target_path, TARGET_SCHEMA)
+    return t.where(~F.col("deleted")).select(
+        *[F.nullif(F.col(c), F.lit("")).alias(c) if c in PARTITION_COLUMNS else c for c in API_FIELDS])

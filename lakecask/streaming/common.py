@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Callable, Sequence
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources import parquet
+from ..runtime import path_exists
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -26,17 +26,22 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def touched_buckets(batch_keys: DataFrame) -> list:
-    """Distinct buckets of a micro-batch (at most the configured bucket count)."""
-    return [r[0] for r in batch_keys.select("bucket").distinct().collect()]
+def bucket_count(spark: SparkSession, path: str, wanted: int) -> int:
+    """Number of buckets of the sink at ``path``.
 
+    The first job to write the sink stores ``wanted`` beside it. Later ones get the stored
+    number, so a restart with other settings still finds every key in its bucket.
+    """
+    kept = f"{path}/_buckets"
+    if not path_exists(spark, f"{kept}/_SUCCESS"):
+        spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(kept)
+    return spark.read.schema("buckets int").parquet(kept).first()[0]
 
-def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: Sequence[int],
-                 exists: bool) -> DataFrame:
-    """Rows of the given buckets of a bucket-partitioned sink table (partition-pruned)."""
-    if not exists or not buckets:
-        return spark.createDataFrame([], schema)
-    return parquet.read_partitioned(spark, path, schema).where(F.col("bucket").isin(list(buckets)))
+
+def rows_of_buckets(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of a sink in the buckets that ``keys`` fall in (partition-pruned)."""
+    touched = [r[0] for r in keys.select("bucket").distinct().collect()]
+    return table.where(F.col("bucket").isin(touched))
 
 
 def run_available(stream: DataFrame, checkpoint_dir: str,

@@ -28,6 +28,25 @@ def test_incremental_history_equals_full_rebuild(spark, sf001):
     assert got == want
 
 
+def test_history_starts_with_one_pull_and_reads_only_new_ones(spark, sf001, monkeypatch):
+    listings = tables.listings(spark, sf001)
+    pulls = sorted(r[0] for r in listings.select("snapshot_date").distinct().collect())
+    up_to = lambda n: listings.where(F.col("snapshot_date") <= F.lit(pulls[n]))
+    path = f"{new_run_dir(spark, 'scd2-test')}/history"
+    history_jobs.update_scd2(spark, up_to(0), path)
+    first = history_jobs.read_scd2(spark, path)
+    assert first.count() == up_to(0).where("id is not null").select("id").distinct().count()
+    assert first.where("valid_to is not null or not is_current").count() == 0
+
+    read, pull_versions = [], history_jobs.scd2_pull_versions
+    monkeypatch.setattr(history_jobs, "scd2_pull_versions", lambda df, d: (read.append(d), pull_versions(df, d))[1])
+    history_jobs.update_scd2(spark, up_to(2), path)
+    assert read == pulls[1:3]
+    got = Counter(tuple(r) for r in history_jobs.read_scd2(spark, path).collect())
+    want = history.scd2_history(up_to(2)).select(*history_jobs.SCD2_SCHEMA.fieldNames())
+    assert got == Counter(tuple(r) for r in want.collect())
+
+
 def test_quarantine_publish_splits_rows(spark, sf001):
     from lakecask.operators.places import quarantine_reasons
     from lakecask.operators.versions import latest_pull_date, rows_of_pull

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakecask.operators.pages import land_records
-from lakecask.plans.merge_jobs import current_directory, merge_listing_changes
-from lakecask.sources import tables
+from lakecask.plans.merge_jobs import current_directory, merge_into_table, merge_listing_changes
+from lakecask.schema import API_FIELDS, PARTITION_COLUMNS, SILVER_SCHEMA
+from lakecask.sources import published, tables
 from lakecask.streaming import bronze_ingest, change_merge, pull_counts, run_status
 
 
@@ -103,3 +104,61 @@ def test_pull_counts_and_run_status_in_batches(spark, scratch, tables_dir):
     batch = Counter(tuple(r) for r in run_status.finish_status(
         run_status.day_status(tables.run_log(spark, tables_dir))).collect())
     assert streamed == batch
+
+
+class Stopped(RuntimeError):
+    """Stands for the loss of a job between two of its writes."""
+
+
+def stop_before_publishing(monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    monkeypatch.setattr(published, "_publish", stop)
+
+
+# Made-up page bodies: two good ones, a cut one and one that isn't a list.
+FETCHES = [(1, 1, 200, '[{"id": "a"}, {"id": "b"}]'), (2, 2, 200, '[{"id": "c"}]'),
+           (3, 3, 200, '[{"id": "d"'), (4, 4, 200, '{"id": "e"}'), (5, 5, 500, None)]
+FETCH_COLUMNS = "page int, fetch_id long, http_status int, body string"
+
+
+def test_stopped_bronze_batch_is_whole_after_its_replay(spark, scratch, monkeypatch):
+    landed, quarantine = f"{scratch}/landed", f"{scratch}/quarantine"
+    first = spark.createDataFrame([(1, 0, 200, '[{"id": "old"}]'), (9, 0, 200, '[{"id": "z"}]')], FETCH_COLUMNS)
+    batch = spark.createDataFrame(FETCHES, FETCH_COLUMNS)
+    ids = lambda: sorted((r.page, r.id) for r in bronze_ingest.landed_records(spark, landed).collect())
+    bronze_ingest.land_batch(spark, first, 0, landed, quarantine, 4)
+    with monkeypatch.context() as m:
+        stop_before_publishing(m)
+        with pytest.raises(Stopped):
+            bronze_ingest.land_batch(spark, batch, 1, landed, quarantine, 4)
+    assert ids() == [(1, "old"), (9, "z")]
+    for buckets in (4, 7):  # a replay, and another one with other settings
+        bronze_ingest.land_batch(spark, batch, 1, landed, quarantine, buckets)
+        assert ids() == [(1, "a"), (1, "b"), (2, "c"), (9, "z")]
+        assert sorted(r.fetch_id for r in spark.read.parquet(quarantine).where("epoch = 1").collect()) == [3, 4]
+
+
+def test_stopped_merges_leave_the_directory_as_it_was(spark, scratch, tables_dir, monkeypatch):
+    base = current_directory(tables.listings(spark, tables_dir))
+    changes = tables.listing_changes(spark, tables_dir)
+    streamed, merged = f"{scratch}/streamed", f"{scratch}/merged"
+    change_merge.initialise_target(base, streamed, 4)
+    published.replace_table(base, merged, PARTITION_COLUMNS)
+    rows = lambda: [Counter(tuple(r) for r in df.select(*API_FIELDS).collect()) for df in (
+        change_merge.current_records(spark, streamed), published.read_published(spark, merged, SILVER_SCHEMA))]
+    before = rows()
+    assert before[0] == before[1]
+    with monkeypatch.context() as m:
+        stop_before_publishing(m)
+        with pytest.raises(Stopped):
+            change_merge.merge_batch(spark, changes, streamed, 4)
+        with pytest.raises(Stopped):
+            merge_into_table(spark, merged, changes)
+    assert rows() == before
+    for _ in range(2):
+        change_merge.merge_batch(spark, changes, streamed, 4)
+        merge_into_table(spark, merged, changes)
+        after = rows()
+        assert after[0] == after[1] != before[0]

@@ -9,16 +9,18 @@ stamps the stage in the run ledger. A failure raises before the stamp.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json_pages import explode_bodies
 from ..operators import aggregate, masking, pages as page_ops, quality
 from ..operators.conform import conform
 from ..runtime import checkpoint
 from ..schema import GOLD_SCHEMA, LANDED_API_COLUMNS
-from ..sources import catalog, parquet, raw_json
+from ..sources import catalog, parquet, published, raw_json
 from .ledger import stamp
 from .spec import LayerSpec
 
@@ -51,6 +53,41 @@ def land_bronze_pages(spark: SparkSession, spec: LayerSpec, fetch_log: DataFrame
     return spark.read.parquet(spec.pages_path)
 
 
+class IncompletePull(StageFailed):
+    """No attempt got every page of a pull whole; ``attempts`` tells how each one went."""
+
+    def __init__(self, attempts: list[tuple], failed_pages: str):
+        super().__init__(f"{attempts[-1][2]} pages failed in attempt {len(attempts)}; they are listed in {failed_pages}")
+        self.attempts = attempts
+
+
+def land_complete_pull(spark: SparkSession, spec: LayerSpec, fetch: Callable[[int], DataFrame], attempts: int = 3,
+                       run_ts: dt.datetime | None = None) -> list[tuple]:
+    """Land a pull only if every page arrives with status 200 and a JSON array.
+
+    ``fetch(n)`` gives the answers of attempt n (page, fetch_id, http_status, body). After
+    the first whole one its records replace the previous landing and the stage is stamped.
+    Each failed attempt lists its failed pages with their status in ``failed_pages_path``.
+    Returns (attempt, pages, failed_pages, outcome, records) for each attempt, or raises
+    ``IncompletePull`` after the last failure, with the previous landing in place.
+    """
+    log = []
+    for attempt in range(1, attempts + 1):
+        parsed = checkpoint(explode_bodies(fetch(attempt), keep=("page", "fetch_id", "http_status"), with_fields=True))
+        good = F.coalesce((F.col("http_status") == page_ops.OK_STATUS) & (F.col("body_kind") == "array"), F.lit(False))
+        pages, failed, records = parsed.agg(
+            F.count_distinct("page"), F.count_distinct(F.when(~good, F.col("page"))), F.count("position")).first()
+        if not failed:
+            published.replace_table(parsed.where(F.col("position").isNotNull()).select(
+                "page", "position", F.when(F.col("is_object"), F.col("id")).alias("id"), "record"), spec.pull_path, [])
+            stamp(spark, spec.ledger_path, spec.dataset, "bronze", run_ts)
+            return [*log, (attempt, pages, 0, "succeeded", records)]
+        log.append((attempt, pages, failed, "failed", 0))
+        parsed.where(~good).select("page", "fetch_id", "http_status", "body_kind").distinct().withColumn(
+            "attempt", F.lit(attempt)).write.mode("append").parquet(spec.failed_pages_path)
+    raise IncompletePull(log, spec.failed_pages_path)
+
+
 def read_bronze(spark: SparkSession, spec: LayerSpec) -> DataFrame:
     """The bronze snapshot read with the declared all-text schema (no inference scan)."""
     return raw_json.read_raw(spark, spec.bronze_path, spec.schema, corrupt_column=None)

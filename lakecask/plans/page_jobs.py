@@ -33,6 +33,17 @@ def corrupt_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.corrupt_fetches(tables.listing_pages(spark, tables_dir))
 
 
+def land_complete_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the pull of the fetch log if an attempt gets all pages whole; one row for each attempt."""
+    pages = tables.listing_pages(spark, tables_dir)
+    spec = LayerSpec(dataset="complete_pull", root=new_run_dir(spark, "complete-pull"))
+    try:
+        attempts = layers.land_complete_pull(spark, spec, lambda n: ops.answers_of_attempt(pages, n))
+    except layers.IncompletePull as failure:
+        attempts = failure.attempts
+    return spark.createDataFrame(attempts, "attempt int, pages long, failed_pages long, outcome string, records long")
+
+
 def page_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, missing ids and distinct ids per counted page of the latest pull."""
     return ops.page_record_counts(tables.listing_pages(spark, tables_dir))

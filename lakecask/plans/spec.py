@@ -56,6 +56,14 @@ class LayerSpec:
     def bronze_quarantine_path(self) -> str:
         return f"{self.root}/bronze_quarantine"
 
+    @property
+    def pull_path(self) -> str:
+        return f"{self.root}/bronze_pull"
+
+    @property
+    def failed_pages_path(self) -> str:
+        return f"{self.root}/bronze_failed_pages"
+
     @property
     def silver_path(self) -> str:
         return f"{self.root}/silver"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..runtime import ship_package
+from .spans import let
 from .storage import stored
 
 #: Principal dimensions that make up the grid.
@@ -175,12 +176,12 @@ def find_near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)
     largest = F.aggregate("vector", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))
     usable = F.col("key").isNotNull() & F.col("label").isNotNull() & ~F.exists("vector", bad) & (largest > 0)
-    length = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda a, x: a + x * x))
+    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))
+    # Scaled by its largest part first, so that no square overflows. Each divisor is worked out once a vector.
+    divided = lambda v, by: let(by, lambda d: F.transform(v, lambda x: x / d))
     classes = stored(
         rows.where(usable).groupBy("label", "vector").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("largest", largest).withColumn("unit", F.transform("vector", lambda x: x / F.col("largest")))
-        .withColumn("length", length).withColumn("unit", F.transform("unit", lambda x: x / F.col("length")))
-        .drop("largest", "length"), "vectors")
+        .withColumn("unit", let(divided("vector", largest), lambda v: divided(v, length(v)))), "vectors")
 
     cell = math.sqrt(2 - 2 * least_cosine) * (1 + 1e-9)
     width, count = classes.agg(F.max(F.size("unit")), F.count(F.lit(1))).first()

@@ -18,9 +18,20 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+IBAN_START = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})"
+IBAN = r"^[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
+#: Countries by the fixed length of their account numbers; those of other countries have 15 to 34 characters.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_SIZED = "^(?:" + "|".join(f"(?:{names.replace(' ', '|')}).{{{n - 2}}}" for n, names in IBAN_LENGTHS.items()) + (
+    f"|(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')}).{{15,34}})$")
+
 #: Kinds every text is searched for, in output order, and those that need more evidence.
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("iban", "social")
@@ -59,7 +70,7 @@ def _valid_phone(found: Column) -> Column:
 
 
 def _valid_iban(found: Column) -> Column:
-    """ISO 13616: with the first four characters last and letters as 10 to 35, modulo 97 is 1."""
+    """ISO 13616: of its country's length, and with the first four characters last and letters as 10 to 35, modulo 97 is 1."""
     plain = F.regexp_replace(found, " ", "")
     moved = F.concat(F.substring(plain, 5, 34), F.substring(plain, 1, 4))
 
@@ -67,12 +78,29 @@ def _valid_iban(found: Column) -> Column:
         code = F.ascii(char)
         return F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48) % 97
 
-    return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
+    return plain.rlike(IBAN_SIZED) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
+
+
+def _whole_ibans(text: Column, starts: Column) -> Column:
+    """The account numbers that begin at ``starts``.
+
+    Capitals and digits that follow a number look like more of it, so each end at a blank is
+    tried, and each start on its own: one number can't hide the next.
+    """
+    def whole(m: Column) -> Column:
+        longest = F.regexp_extract(F.substring(text, m["start"] + 1, F.lit(65)), IBAN, 0)
+        ends = let(F.split(longest, " "), lambda words: F.transform(
+            F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " ")))
+        return F.array_max(F.transform(F.filter(ends, _valid_iban), F.length))
+
+    sized = F.transform(starts, lambda m: F.struct(m["start"].alias("start"), (m["start"] + whole(m)).alias("end"),
+                                                   m["before"].alias("before"), m["after"].alias("after")))
+    return F.filter(sized, lambda m: m["end"].isNotNull())
 
 
 SEARCHES = {
     "email": (EMAIL, "@", None), "ip": (IP, None, _valid_ip), "card": (CARD, None, _valid_card),
-    "phone": (PHONE, "+", _valid_phone), "iban": (IBAN, None, _valid_iban), "social": (SOCIAL, "-", None),
+    "phone": (PHONE, "+", _valid_phone), "iban": (IBAN_START, None, None), "social": (SOCIAL, "-", None),
 }
 
 
@@ -82,6 +110,8 @@ def _search(text: Column, kind: str) -> Column:
     found = locate(text, pattern, F.contains(text, F.lit(needs)) if needs else None)
     if valid is not None:
         found = F.filter(found, lambda m: valid(m["match"]))
+    if kind == "iban":
+        found = _whole_ibans(text, found)
 
     def scored(m: Column) -> Column:
         near = F.concat(F.right(m["before"], F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(m["after"], F.lit(CONTEXT_CHARS)))

@@ -93,11 +93,33 @@ def _whole_ibans(text: Column, starts: Column) -> Column:
             F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " ")))
         return F.array_max(F.transform(F.filter(ends, _valid_iban), F.length))
 
-    sized = F.transform(starts, lambda m: F.struct(m["start"].alias("start"), (m["start"] + whole(m)).alias("end"),
-                                                   m["before"].alias("before"), m["after"].alias("after")))
+    sized = F.transform(starts, lambda m: F.struct(m["start"].alias("start"), (m["start"] + whole(m)).alias("end")))
     return F.filter(sized, lambda m: m["end"].isNotNull())
 
 
+def _in_context(text: Column, found: Column, words: str) -> Column:
+    """``found`` as (start, end, near): whether one of ``words`` is near the span or its list.
+
+    Spans that follow each other within the context's reach are a list, and what is near
+    one of them holds for all.
+    """
+    def own(m: Column) -> Column:
+        first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
+        near = F.concat(F.substring(text, first + 1, m["start"] - first), F.lit(" "), F.substring(text, m["end"] + 1, F.lit(CONTEXT_CHARS)))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), near.rlike(f"(?i)({words})").alias("near"))
+
+    def pass_on(spans: Column) -> Column:
+        def step(done: Column, m: Column) -> Column:
+            last = F.get(done, F.size(done) - 1)
+            apart = F.greatest(m["start"] - last["end"], last["start"] - m["end"])
+            near = m["near"] | F.coalesce(last["near"] & (apart <= CONTEXT_CHARS), F.lit(False))
+            return F.concat(done, F.array(F.struct(m["start"].alias("start"), m["end"].alias("end"), near.alias("near"))))
+
+        return F.reverse(F.aggregate(spans, F.array().cast("array<struct<start:int,end:int,near:boolean>>"), step))
+
+    return pass_on(pass_on(F.transform(found, own)))
+
+
 SEARCHES = {
     "email": (EMAIL, "@", None), "ip": (IP, None, _valid_ip), "card": (CARD, None, _valid_card),
     "phone": (PHONE, "+", _valid_phone), "iban": (IBAN_START, None, None), "social": (SOCIAL, "-", None),
@@ -114,12 +136,11 @@ def _search(text: Column, kind: str) -> Column:
         found = _whole_ibans(text, found)
 
     def scored(m: Column) -> Column:
-        near = F.concat(F.right(m["before"], F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(m["after"], F.lit(CONTEXT_CHARS)))
-        bonus = F.when(near.rlike(f"(?i)({CONTEXT_WORDS[kind]})"), CONTEXT_BONUS).otherwise(0.0)
+        bonus = F.when(m["near"], CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                         F.least(F.lit(1.0), F.lit(PRIOR[kind]) + bonus).alias("score"))
 
-    return F.transform(found, scored)
+    return F.transform(_in_context(text, found, CONTEXT_WORDS[kind]), scored)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", into: str = "personal_data",

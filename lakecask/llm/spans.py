@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MATCHES = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
+MATCHES = "array<struct<start:int,end:int,match:string>>"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,8 +18,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def locate(text: Column, pattern: str, when: Column | None = None) -> Column:
     """All non-overlapping matches of ``pattern``, leftmost first, with their positions.
 
-    Positions count code points, the end is exclusive; ``before`` and ``after`` hold the
-    text between a match and its neighbours. ``pattern`` must not match an empty string.
+    Positions count code points, the end is exclusive. ``pattern`` must not match an empty string.
     ``when`` is a cheap test that skips texts which cannot match. Splitting the text at
     the pattern gives the gaps, and the running length of gaps and matches gives the
     positions.
@@ -36,8 +35,7 @@ def locate(text: Column, pattern: str, when: Column | None = None) -> Column:
                            lambda m, g: F.struct(m.alias("found"), g.alias("gap")))
         return let(F.aggregate(pairs, begin, step, lambda acc: acc["starts"]), lambda starts: F.transform(
             found, lambda m, i: F.struct(
-                F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(m)).alias("end"), m.alias("match"),
-                F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after"))))
+                F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(m)).alias("end"), m.alias("match"))))
 
     none = F.array().cast(MATCHES)
     every = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(

@@ -2,11 +2,13 @@
 
 An opaque string, a user name or an address alone is no secret. Together, close to each
 other, they are a working credential. Such weak parts are joined with the complementary
-parts whose start lies in the same scope, and only linked ones are reported.
+parts that lie in the same scope, and only linked ones are reported.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,6 @@ KINDS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED = 6
-#: No match of any kind is shorter, so a scope holds a bounded number of parts.
-SHORTEST = 8
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -48,20 +48,29 @@ def _search(text: Column, rank: int, kind: str) -> Column:
 
 
 def _linked(parts: Column, scope: int) -> Column:
-    """Strong parts, and weak ones with a complementary part that starts within ``scope``.
+    """Strong parts, and weak ones with a complementary part at most ``scope`` away.
 
-    ``parts`` is sorted by start. Parts of one kind don't overlap and have a least length,
-    so all partners of a part lie within ``reach`` places of it: the interval join costs
-    the same for each part, however many the text holds.
+    ``parts`` is sorted by start. Of the parts before one, only the furthest end of each
+    side counts, and of those after it the first start, so one pass in each direction
+    finds all links, however many parts the text holds and however long they are.
     """
-    reach = len(KINDS) * (scope // SHORTEST + 1)
+    def linked(ordered: Column, first: Callable[[Column], Column], last: Callable[[Column], Column]) -> Column:
+        begin = F.struct(F.lit(None).cast("int").alias("secret"), F.lit(None).cast("int").alias("rest"),
+                         F.array().cast("array<boolean>").alias("linked"))
+
+        def step(acc: Column, p: Column) -> Column:
+            secret = p["part"] == "secret"
+            near = F.coalesce(first(p) - F.when(secret, acc["rest"]).otherwise(acc["secret"]) <= scope, F.lit(False))
+            return F.struct(F.greatest(acc["secret"], F.when(secret, last(p))).alias("secret"),
+                            F.greatest(acc["rest"], F.when(~secret, last(p))).alias("rest"),
+                            F.concat(acc["linked"], F.array(near)).alias("linked"))
 
-    def partner(one: Column, other: Column) -> Column:
-        return ((F.abs(one["start"] - other["start"]) <= scope) & (one["part"] != other["part"])
-                & ((one["part"] == "secret") | (other["part"] == "secret")))
+        return F.aggregate(ordered, begin, step, lambda acc: acc["linked"])
 
-    return F.filter(parts, lambda one, i: one["strong"] | F.exists(
-        F.slice(parts, F.greatest(i + 1 - reach, F.lit(1)), F.lit(2 * reach + 1)), lambda other: partner(one, other)))
+    before = linked(parts, lambda p: p["start"], lambda p: p["end"])
+    after = F.reverse(linked(F.reverse(parts), lambda p: -p["end"], lambda p: -p["start"]))
+    return let(F.zip_with(before, after, lambda a, b: a | b), lambda near: F.filter(
+        parts, lambda p, i: p["strong"] | F.get(near, i)))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", scope: int = 200) -> DataFrame:
@@ -69,9 +78,9 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", sco
 
     Positions count code points, the end is exclusive. Assigned values, access key ids and
     long hexadecimal strings are always reported. An opaque string, a named identity or an
-    endpoint is reported only if a complementary part starts within ``scope`` code points
-    of its own start: a secret needs an identity or an endpoint, and each of those needs a
-    secret. A null or empty text gives an empty array. Every row is kept, repeated ones
+    endpoint is reported only if at most ``scope`` code points lie between it and a
+    complementary part: a secret needs an identity or an endpoint, and each of those needs
+    a secret. A null or empty text gives an empty array. Every row is kept, repeated ones
     too, and an existing column named ``into`` is replaced.
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))

@@ -17,7 +17,7 @@ from .spans import let, locate
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])[A-Za-z0-9+/_-]{32,}+"
+OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{32,}+"
 IDENTITY = r"""(?i)(?<![a-z0-9])(?:user|username|user_id|login|account|client_id)["']?\x20?[:=]\x20?["']?[a-z0-9@._-]{3,}+"""
 ENDPOINT = r"(?<![A-Za-z0-9])(?:https?|ftp|sftp|ssh|jdbc:[a-z]{2,12}|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9@:._/-]{4,}+"
 

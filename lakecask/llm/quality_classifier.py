@@ -2,7 +2,8 @@
 
 Few documents have a label. In each round both classifiers learn from their own examples,
 then each passes the unlabelled documents that it is sure of to the other one. At the end
-both are calibrated on labels that neither has seen, and their odds are added up.
+both are calibrated on labels that neither has seen, if there are enough of both classes,
+and their odds are added up.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from .storage import stored
 ROUNDS, SURE = 2, 0.98
 #: One in so many labels is kept back to calibrate the classifiers.
 HELD_BACK = 5
+#: With fewer labels of a class on either side nothing is kept back, and the classifiers stay uncalibrated.
+LEAST_OF_CLASS = 5
 #: Hash buckets for sources and for languages.
 SOURCES, LANGUAGES = 32, 8
 VIEWS = ("content", "metadata")
@@ -83,10 +86,13 @@ def train(documents: DataFrame, labels: DataFrame, text: str, source: str, lang:
     features = documents.select(F.col(f"`{key}`").alias("key"), _features(F.col(f"`{text}`"), F.col(f"`{source}`"), F.col(f"`{lang}`")).alias("f"))
     rows = stored(features.join(given, "key", "left").select("key", "label", "f.*"), "quality-features")
     held_back = F.pmod(F.xxhash64("key"), F.lit(HELD_BACK)) == 0
-    learned = {view: F.when(~held_back, F.col("label")) for view in VIEWS}
-    if rows.where(~held_back).agg(F.count_distinct("label")).first()[0] < 2 or \
-            rows.where(held_back).agg(F.count_distinct("label")).first()[0] < 2:
+    counts = rows.where("label is not null").groupBy("label", held_back.alias("held")).agg(F.count(F.lit(1)).alias("n")).collect()
+    if len({r.label for r in counts}) < 2:
         return {}
+    calibrated = len(counts) == 4 and min(r.n for r in counts) >= LEAST_OF_CLASS
+    if not calibrated:
+        held_back = F.lit(False)
+    learned = {view: F.when(~held_back, F.col("label")) for view in VIEWS}
     weights = {}
     for turn in range(ROUNDS + 1):
         weights = {view: _fit(rows.withColumn("y", learned[view]).where("y is not null"), F.col(view), "y") for view in VIEWS}
@@ -95,8 +101,8 @@ def train(documents: DataFrame, labels: DataFrame, text: str, source: str, lang:
         for view, other in (VIEWS, VIEWS[::-1]):
             learned[view] = F.when(F.col("label").isNotNull(), F.when(~held_back, F.col("label"))).otherwise(passed[other])
     scores = {view: F.array(_logit(F.col(view), weights[view])) for view in VIEWS}
-    check = rows.where(held_back & F.col("label").isNotNull())
-    return {"views": weights, "calibration": {view: _fit(check, scores[view], "label") for view in VIEWS},
+    check = rows.where((held_back if calibrated else F.lit(True)) & F.col("label").isNotNull())
+    return {"views": weights, "calibration": {view: _fit(check, scores[view], "label") if calibrated else [1.0, 0.0] for view in VIEWS},
             "prior": float(check.agg(F.avg("label")).first()[0])}
 
 

@@ -134,3 +134,16 @@ def test_classifier_finds_bad_texts_it_has_not_seen(spark, sf001):
     assert sum((r.quality_score >= 0.5) == (r.quality == 1) for r in rows) >= 0.95 * len(rows)
     odd = spark.createDataFrame([(None, None, None, None), (1, "", "", "")], "doc_id long, text string, source string, lang string")
     assert [r.quality_score for r in quality_classifier.classify_quality(odd, labels.where("quality = 1")).collect()] == [None, None]
+
+
+def test_classifier_learns_from_a_handful_of_bad_labels(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    kept_back = F.pmod(F.xxhash64("doc_id"), F.lit(quality_classifier.HELD_BACK)) == 0
+    few = labels.where((F.col("quality") == 0) & ~kept_back).orderBy("doc_id").limit(5)
+    scored = quality_classifier.classify_quality(docs, labels.where("quality = 1").unionByName(few))
+    rows = scored.join(labels, "doc_id").join(few, "doc_id", "left_anti").select("quality", "quality_score").collect()
+    good, bad = ([r.quality_score for r in rows if r.quality == q] for q in (1, 0))
+    assert None not in good + bad
+    assert any(b < 0.5 for b in bad) and sum(g >= 0.5 for g in good) >= 0.95 * len(good)
+    assert sum(b < g for b in bad for g in good) > 0.5 * len(bad) * len(good)  # better than chance

@@ -111,6 +111,22 @@ def test_chat_events_fold_into_final_messages(spark):
     assert chat.format_chats(events.where(F.lit(False))).count() == 0
 
 
+def test_long_conversations_take_several_rows(spark):
+    # An invented log: 300 turns, an early edit, streamed pieces, and a last answer taken back.
+    log = [(1, i, "message", None, "assistant" if i % 2 else "user", f"turn {i}") for i in range(300)] + [
+        (1, 300, "edit", 3, None, "other"), (1, 301, "delta", None, None, " more"), (1, 302, "message", None, "user", "gone"),
+        (1, 303, "regenerate", None, None, None), (2, 0, "message", None, "user", "short"), (3, 0, "message", None, "user", "x"), (3, 1, "regenerate", 0, None, None)]
+    events = spark.createDataFrame(log, "conv_id long, turn int, event string, at int, role string, text string").repartition(4)
+    whole, parts = (chat.format_chats(events, event="event", target="at", longest=n) for n in (1 << 24, 500))
+    rows = parts.where("conv_id = 1").orderBy("part").collect()
+    assert len(rows) > 10 and all(len(r.formatted) <= 500 for r in rows) and [r.part for r in rows] == list(range(len(rows)))
+    want = [("assistant" if i % 2 else "user", "other" if i == 3 else f"turn {i}" + " more" * (i == 299)) for i in range(300)]
+    assert [t for r in rows for t in chat.parse(r.formatted)] == want
+    assert [chat.unescape(r.formatted[s.start:s.end]) for r in rows for s in r.learned] == [t for role, t in want if role == "assistant"]
+    read = sorted(chat.read_back(parts).collect())
+    assert read == sorted(chat.read_back(whole).collect()) and [r.n_turns for r in read] == [300, 1, 0]
+
+
 def test_token_files_are_counted_across_blocks(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 4)
     lengths = {"a": [3, 0, 9, 1, 17], "b": [0], "c": [5]}

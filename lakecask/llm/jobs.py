@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_named
-from . import (bpe, embedding_duplicates, near_duplicates, packing, personal_data, quality_classifier,
-               quality_rules, secrets)
+from . import (bpe, embedding_duplicates, mixing, near_duplicates, packing, personal_data, phrases,
+               quality_classifier, quality_rules, secrets)
 from .spans import listed, of_kinds
 
 
@@ -76,3 +76,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector: how many others of its label are nearly parallel, and its group of them."""
     return embedding_duplicates.find_near_vectors(read_named(spark, tables_dir, "embeddings"))
+
+
+def best_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: its 2000 best phrases of two to five words that occur 100 times or more."""
+    return phrases.mine_phrases(documents(spark, tables_dir))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the words of it that a mix of all sources takes, one and a half times their size."""
+    mixed = mixing.mix_sources(documents(spark, tables_dir), weights=(5.0, 2.0, 1.0), share=1.5)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")

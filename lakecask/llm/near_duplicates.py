@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -73,18 +73,18 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """(key, fingerprint of the shingle set, its size, band keys) for each row."""
+    """(key, version, fingerprint of the shingle set, its size, band keys) for each row."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py(), words) for t in batch.column(1)]
+            sets = [shingles(t.as_py(), words) for t in batch["text"]]
             prints = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(prints, pa.binary()), pa.array(map(len, sets), pa.int64()),
+                batch["key"], batch["version"], pa.array(prints, pa.binary()), pa.array(map(len, sets), pa.int64()),
                 pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                ["key", "fingerprint", "size", "bands"])
+                ["key", "version", "fingerprint", "size", "bands"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"key {kind}, fingerprint binary, size long, bands array<long>")
+    return docs.mapInArrow(sketch, f"key {kind}, version long, fingerprint binary, size long, bands array<long>")
 
 
 def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -103,19 +103,14 @@ def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) for the classes in ``wanted``, made again from a text of each."""
+    """(node, shingles) for the classes in ``wanted``, made again from a text of each (``key`` and ``version``)."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py(), words).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), pa.array(sets, pa.binary())],
-                ["node", "fingerprint", "shingles"])
+            sets = [shingles(t.as_py(), words).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    kind = docs.schema["key"].dataType.simpleString()
-    keys = wanted.select(F.col("node").alias("key")).distinct()
-    texts = _likely(docs, "key", keys).join(keys, "key").select("key", "text")
-    return (texts.mapInArrow(make, f"node {kind}, fingerprint binary, shingles binary")
-            .join(wanted, ["node", "fingerprint"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"))
+    texts = _likely(docs, "key", wanted.select("key")).join(wanted, ["key", "version"]).select("node", "text")
+    return texts.mapInArrow(make, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -188,21 +183,33 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     Texts are linked if their sets of ``words``-word shingles have at least ``percent``
     per cent of their union in common. ``component_id`` is the least key reachable by links,
     the document's own included; ``kept`` marks that document. Texts without words, null
-    ones included, are linked with nothing. Rows that share a key count as one document in
-    several versions: each gets a row, placed by its own text. Rows with a null key are
+    ones included, are linked with nothing. Different texts under one key are placed each
+    by its own text, and at most one of a group is kept. Rows with a null key are
     linked with nothing, get no component and are kept.
     """
+    return _placed(docs, text, key, words, percent).select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id", "kept")
+
+
+def _version(text: str) -> Column:
+    """What tells texts under one key apart."""
+    return F.xxhash64(F.col(f"`{text}`").cast("string"))
+
+
+def _placed(docs: DataFrame, text: str, key: str, words: int, percent: int) -> DataFrame:
+    """(key, version, size, component_id, kept) for each row."""
     ship_package(docs.sparkSession)
-    source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    source = docs.select(F.col(f"`{key}`").alias("key"), _version(text).alias("version"), F.col(f"`{text}`").alias("text"))
     sketches = stored(_sketches(source, words), "sketches")
     classes = stored(sketches.where("size > 0 and key is not null").groupBy("fingerprint").agg(
-        F.min("key").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands")), "classes")
-    banded = classes.select("node", "size", "fingerprint", F.explode("bands").alias("band"))
+        F.min(F.struct("key", "version")).alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands")).withColumn(
+        "node", F.monotonically_increasing_id()), "classes")
+    banded = classes.select("node", "size", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min(F.struct("node", "size")).alias("least"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").drop("n"), "buckets")
     members = stored(_likely(banded, "band", shared.select("band")).join(shared, "band"), "members")
 
-    sets = stored(_sets(source, members.select("node", "fingerprint").distinct(), words), "shingles")
+    wanted = classes.select("node", "first.key", "first.version").join(members.select("node").distinct(), "node")
+    sets = stored(_sets(source, wanted, words), "shingles")
     pairs = members.where((F.col("node") != F.col("least.node"))
                           & (100 * F.least("size", "least.size") >= percent * F.greatest("size", "least.size"))).select(
         F.col("least.node").alias("a"), F.col("node").alias("b")).distinct()
@@ -211,19 +218,25 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     more = stored(_links_of_rest(members.select("band", "node"), first, sets, percent), "more-links")
     components = connected_components(links.unionByName(more), "a", "b")
 
-    placed = classes.select("fingerprint", "node").join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component"))
+    linked = classes.select("node", "first").join(components, "node")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    found = components.join(least, "component").select("node", "least")
+    placed = classes.select("fingerprint", "node", "first").join(found, "node", "left").select(
+        "fingerprint", F.coalesce("least", "first").alias("least"))
     joined = sketches.drop("bands").join(placed, "fingerprint", "left")
-    component = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
-    return joined.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"),
-                         F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"))
+    alone = F.col("key").isNull() | F.col("least").isNull()
+    return joined.select("key", "version", "size", F.when(alone, F.col("key")).otherwise(F.col("least.key")).alias("component_id"),
+                         (alone | ((F.col("key") == F.col("least.key")) & (F.col("version") == F.col("least.version")))).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the least key of each group of near duplicates, with all its columns.
 
-    Rows equal in key and text are one document and leave one row. Documents without a key
-    stay unless such a row repeats them.
+    Rows equal in key and text are one document and leave one row. Different texts under
+    one key are judged each on its own. Documents without a key stay unless such a row
+    repeats them.
     """
-    found = find_near_duplicates(docs, text, key, words, percent)
-    return docs.join(found.where(~F.col("kept")).select(key).distinct(), key, "left_anti").select(docs.columns).dropDuplicates([key, text])
+    found = _placed(docs, text, key, words, percent)
+    dropped = found.where(~F.col("kept")).select("key", "version").distinct()
+    left = docs.join(dropped, (F.col(f"`{key}`") == dropped["key"]) & (_version(text) == dropped["version"]), "left_anti")
+    return left.dropDuplicates([key, text])

@@ -7,8 +7,8 @@ import string
 from array import array
 from functools import lru_cache
 
-#: Words that a worker remembers at once; it then starts anew.
-REMEMBERED = 500_000
+#: Words that a worker remembers at once; it then starts anew. Longer ones aren't remembered.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 
 class WordIds(dict):
@@ -27,14 +27,16 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        bare = word.rstrip(string.punctuation)
+        # Marks after other letters than English ones can belong with an accent of theirs.
+        bare = word.rstrip(string.punctuation) if word.isascii() else word
         if bare and bare != word and bare.isalpha():
             ids = self[bare] + self[word[len(bare):]]
         elif self.small_letters and word.isascii() and word.isalpha():
             ids = array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
         else:
             ids = ids_of(self.tokenizer, word)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections import defaultdict
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakecask.llm import chat, embedding_duplicates, near_duplicates, packing, quality_classifier, token_files
+from lakecask.llm import chat, embedding_duplicates, near_duplicates, packing, quality_classifier, token_files, token_ids
 
 
 def components(nodes, links) -> dict:
@@ -56,6 +57,32 @@ def test_near_duplicates_match_brute_force(spark, copies, monkeypatch):
     assert near_duplicates.find_near_duplicates(docs.where(F.lit(False))).count() == 0
 
 
+def test_texts_under_one_key_are_judged_apart(spark):
+    a, near_a, b = " ".join(map(str, range(90))), " ".join(map(str, range(88))), " ".join(map(str, range(500, 560)))
+    rows = [(3, a), (5, a), (5, b), (7, b), (3, near_a), (5, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = Counter(map(tuple, near_duplicates.drop_near_duplicates(docs).collect()))
+    assert left in (Counter([(3, a), (5, b)]), Counter([(3, near_a), (5, b)]))
+    found = Counter((r.doc_id, r.component_id, r.n_shingles) for r in near_duplicates.find_near_duplicates(docs).collect())
+    assert found == Counter([(3, 3, 86), (5, 3, 86), (5, 5, 56), (7, 5, 56), (3, 3, 84), (5, 5, 56)])
+
+
+def test_links_between_given_documents_are_found(spark, sf001):
+    """Bands can miss a link; over whole documents at least 99 of 100 must be found."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    sets = {r.doc_id: near_duplicates.shingles(r.text, 5) for r in docs.collect()}
+    component = {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(docs).collect()}
+    by_size = sorted((k for k in sets if len(sets[k])), key=lambda k: len(sets[k]))
+    links = []
+    for i, x in enumerate(by_size):
+        for y in by_size[i + 1:]:
+            if 100 * len(sets[x]) < 80 * len(sets[y]):
+                break
+            if near_duplicates.similar(sets[x], sets[y], 80):
+                links.append(component[x] == component[y])
+    assert len(links) > 50 and sum(links) >= 0.99 * len(links)
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "BLOCK", 16)
     monkeypatch.setattr(embedding_duplicates, "LEAF", 4)
@@ -95,6 +122,15 @@ def test_packing_keeps_every_id_once_without_gaps(spark):
     assert packing.pack_documents(docs.where(F.lit(False)), path).count() == 0
 
 
+def test_every_character_beside_punctuation_gets_the_library_s_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, ids_of = Tokenizer.from_file(path), token_ids.load(path)
+    known = [chr(c) for c in range(1, 0x30000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    for at in range(0, len(known), 5000):
+        text = " ".join(f"a{c}. .{c} {c}b,{c}!" for c in known[at:at + 5000])
+        assert np.frombuffer(ids_of(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_chat_events_fold_into_final_messages(spark):
     # An invented log: streamed pieces, an edit, an answer made again, and the template's own strings.
     log = [(1, 0, "message", None, "user", "Hi"), (1, 1, "message", None, "assistant", "He"), (1, 2, "delta", None, None, "llo"),

@@ -93,9 +93,9 @@ class Frequent:
     ranks: np.ndarray
     bits: np.ndarray | None
 
-    def may_hold(self, codes: np.ndarray) -> np.ndarray:
+    def may_hold(self, codes):
         places = codes & (BITS - 1)
-        return (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+        return (self.bits[places >> 3] >> (places & 7)) & 1 == 1
 
     def ids(self, codes: np.ndarray) -> np.ndarray:
         """The rank of each code, its hashed id if it may be frequent without a rank, or BREAK."""
@@ -114,13 +114,14 @@ class WordIds(dict):
     def __init__(self, lang: str, ranked: dict[bytes, int], frequent: Frequent):
         super().__init__(ranked)
         self[b"\n"], self[b""] = BREAK, NOTHING
-        self.seed, self.frequent = xxhash.xxh64_intdigest(lang.encode(), seed=42), frequent
+        self.seed, self.bits = xxhash.xxh64_intdigest(lang.encode(), seed=42), None if frequent.bits is None else frequent.bits.tobytes()
 
     def __missing__(self, word: bytes) -> int:
-        if self.frequent.bits is None:
+        if self.bits is None:
             return BREAK
-        code = np.array([xxhash.xxh64_intdigest(word, seed=self.seed)], dtype=np.uint64).view(np.int64)
-        return int(code[0] | HASHED) if self.frequent.may_hold(code)[0] else BREAK
+        code = xxhash.xxh64_intdigest(word, seed=self.seed)
+        place = code & (BITS - 1)
+        return (code | 1 << 63) - (1 << 64) if self.bits[place >> 3] >> (place & 7) & 1 else BREAK
 
 
 def pair_codes(a: np.ndarray, b: np.ndarray, ranked: int) -> np.ndarray:
@@ -163,6 +164,25 @@ def count_codes(codes: np.ndarray, ranked: int, crowded: int = CROWDED) -> tuple
     return np.concatenate(firsts), np.concatenate(counts)
 
 
+def to_bytes(pairs: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes first, then all second ones: mostly zeros, which compress well."""
+    return pairs.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytes(raw: bytes) -> np.ndarray:
+    """Rows ``a``, ``b`` and ``n`` of what ``to_bytes`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T).view(np.int64).reshape(3, -1)
+
+
+def add_up(lists: list[np.ndarray]) -> np.ndarray:
+    """Sorted lists of pairs as one, with the numbers of equal pairs added."""
+    a, b, n = np.concatenate(lists, axis=1)
+    order = np.lexsort((b, a))
+    a, b, n = a[order], b[order], n[order]
+    starts = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+    return np.stack([a[starts], b[starts], np.add.reduceat(n, starts)])
+
+
 def longer_items(ids: np.ndarray, known: list[Frequent], ranked: int) -> tuple[np.ndarray, np.ndarray]:
     """The last frequent items of a stretch of word ids, each with the id of the word after it.
 
@@ -231,13 +251,20 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str = "tex
     texts = stored(source.mapInArrow(number, "ids array<bigint>"), "ids")
     single = stored(single, "phrases").withColumn("words", F.lit(1))
     phrases, shorter, known = [single], single, []
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for length in range(2, longest + 1):
         def count(batches: Iterator[pa.RecordBatch], known: tuple = tuple(known)) -> Iterator[pa.RecordBatch]:
             def release(stretches: list) -> pa.RecordBatch:
                 a, b = longer_items(np.concatenate(stretches), list(known), ranked)
-                codes = pair_codes(a, b, ranked)
-                first, n = count_codes(codes, ranked)
-                return pa.RecordBatch.from_arrays([pa.array(x) for x in (a[first], b[first], codes[first], n)], ["a", "b", "code", "n"])
+                first, n = count_codes(pair_codes(a, b, ranked), ranked)
+                pairs = np.stack([a[first], b[first], n])
+                part = (pairs[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+                pairs = pairs[:, np.lexsort((pairs[1], pairs[0], part))]
+                used, sizes = np.unique(part, return_counts=True)
+                ends = sizes.cumsum()
+                return pa.RecordBatch.from_arrays([
+                    pa.array(used.astype(np.int32)), pa.array([to_bytes(np.ascontiguousarray(pairs[:, end - size:end])) for size, end in zip(sizes, ends)],
+                                                              pa.binary())], ["part", "pairs"])
 
             held, size = [], 0
             for batch in batches:
@@ -250,8 +277,23 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str = "tex
             if held:
                 yield release(held)
 
-        found = stored(texts.mapInArrow(count, "a long, b long, code long, n long").groupBy("a", "b", "code").agg(
-            F.sum("n").alias("n")).where(F.col("n") >= least), "pairs")
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size, most = [], 0, IDS_AT_ONCE
+            for batch in batches:
+                for raw in batch.column(1):
+                    held.append(from_bytes(raw.as_py()))
+                    size += held[-1].shape[1]
+                    if size >= most:
+                        held = [add_up(held)]
+                        size = held[0].shape[1]
+                        most = max(IDS_AT_ONCE, 2 * size)
+            if held:
+                a, b, n = add_up(held)
+                a, b, n = (x[n >= least] for x in (a, b, n))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, pair_codes(a, b, ranked), n)], ["a", "b", "code", "n"])
+
+        counted = texts.mapInArrow(count, "part int, pairs binary").repartitionById(parts, F.col("part"))
+        found = stored(counted.mapInArrow(total, "a long, b long, code long, n long"), "pairs")
         items, top, frequent = _ranked(found, ranked)
         if not top:
             break

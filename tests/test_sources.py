@@ -7,6 +7,7 @@ import json
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecask.functions.json_pages import explode_bodies
@@ -25,9 +26,8 @@ def test_land_raw_round_trip_and_replace(spark, scratch):
             ("3", None, None, "Ølbryggeri  " + "x" * 400)]
     target = f"{scratch}/landing"
     raw_json.land_raw(spark.createDataFrame([("old", None, None, "old")], schema), target)
-    raw_json.land_raw(spark.createDataFrame(rows, schema), target, min_files=3)
+    raw_json.land_raw(spark.createDataFrame(rows, schema), target, files=3)
     files = [f for f in os.listdir(target) if f.endswith(".json")]
-    assert len(files) >= 3
     for f in files:
         for line in open(os.path.join(target, f), encoding="utf-8"):
             assert set(json.loads(line)) == set(names)
@@ -35,6 +35,22 @@ def test_land_raw_round_trip_and_replace(spark, scratch):
     assert back == Counter(rows)
 
 
+def test_land_raw_runs_its_input_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def count(x):
+        seen.add(1)
+        return x
+
+    rows = spark.range(1000).select(count("id").alias("n")).groupBy("n").count()
+    for files, most in ((4, 4), (None, 1)):
+        before = seen.value
+        raw_json.land_raw(rows, f"{scratch}/{most}", files)
+        assert seen.value - before == 1000
+        assert len([f for f in os.listdir(f"{scratch}/{most}") if f.endswith(".json")]) == most
+
+
 def test_read_raw_keeps_corrupt_files_and_empty_arrays(spark, scratch):
     folder = f"{scratch}/raw"
     os.makedirs(folder)

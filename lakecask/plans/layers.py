@@ -9,11 +9,13 @@ stamps the stage in the run ledger. A failure raises before the stamp.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.json_pages import explode_bodies
 from ..operators import aggregate, masking, pages as page_ops, quality
@@ -21,7 +23,7 @@ from ..operators.conform import conform
 from ..runtime import checkpoint
 from ..schema import GOLD_SCHEMA, LANDED_API_COLUMNS
 from ..sources import catalog, parquet, published, raw_json
-from .ledger import stamp
+from .ledger import report_failure, stamp
 from .spec import LayerSpec
 
 
@@ -99,6 +101,16 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, table: str, schema,
     catalog.sync_partitions(spark, table)
 
 
+def silver_version(spark: SparkSession, spec: LayerSpec) -> str | None:
+    """The name of what the silver table holds now; None while it is written or before it was."""
+    row = published.read_published(spark, spec.silver_version_path, T.StructType().add("version", "string")).first()
+    return row["version"] if row else None
+
+
+def _name_silver_version(spark: SparkSession, spec: LayerSpec, version: str | None) -> None:
+    published.replace_table(spark.createDataFrame([(version,)], "version string").coalesce(1), spec.silver_version_path, [])
+
+
 def build_silver(spark: SparkSession, spec: LayerSpec, run_ts: dt.datetime | None = None,
                  bronze: DataFrame | None = None) -> DataFrame:
     """Bronze to the silver table: declared schema, no cleaning, partitioned by country, state.
@@ -107,7 +119,9 @@ def build_silver(spark: SparkSession, spec: LayerSpec, run_ts: dt.datetime | Non
     """
     bronze = bronze if bronze is not None else read_bronze(spark, spec)
     silver = conform(bronze, spec.schema)
+    _name_silver_version(spark, spec, None)
     _publish(spark, silver, spec.silver_path, spec.silver_table, spec.schema, spec.partitions)
+    _name_silver_version(spark, spec, uuid.uuid4().hex)
     stamp(spark, spec.ledger_path, spec.dataset, "silver", run_ts)
     return spark.table(spec.silver_table)
 
@@ -129,27 +143,52 @@ def gate_report(silver: DataFrame, keys) -> DataFrame:
 
 @dataclass(frozen=True)
 class GatePassed:
-    """Proof that the silver checks passed for one table; ``enforce_gate`` gives it."""
+    """Proof that the silver checks passed for one version of a table; ``enforce_gate`` gives it."""
 
     silver_table: str
+    silver_version: str | None
     checks: tuple
 
 
+GATE_SCHEMA = (T.StructType().add("silver_version", "string").add("check", "string").add("order", "integer")
+               .add("observed", "long").add("passed", "boolean"))
+
+
 def enforce_gate(spark: SparkSession, spec: LayerSpec, silver: DataFrame | None = None,
                  run_ts: dt.datetime | None = None) -> GatePassed:
     """Run the silver checks; raise naming the first failed check, else stamp dataquality.
 
     On a duplicate-key failure all duplicated keys are written to the spec's
-    ``duplicates_path``, which the message names.
+    ``duplicates_path``, which the message names. The outcome is kept with the silver
+    version it holds for, and a failure is also reported in ``failures_path``.
     """
+    version = silver_version(spark, spec)
     silver = silver if silver is not None else spark.table(spec.silver_table)
     rows = gate_report(silver, list(spec.keys)).collect()
     failed = [r for r in sorted(rows, key=lambda r: r["order"]) if not r["passed"]]
     if failed and failed[0]["check"] == "duplicate_keys":
         quality.duplicate_keys(silver, list(spec.keys)).write.mode("overwrite").parquet(spec.duplicates_path)
-    quality.enforce(rows, spec.duplicates_path)
+    published.replace_table(spark.createDataFrame([(version, *r) for r in rows], GATE_SCHEMA).coalesce(1), spec.gate_path, [])
+    try:
+        quality.enforce(rows, spec.duplicates_path)
+    except quality.QualityCheckFailed as e:
+        report_failure(spark, spec.failures_path, spec.dataset, "dataquality", str(e), run_ts)
+        raise
     stamp(spark, spec.ledger_path, spec.dataset, "dataquality", run_ts)
-    return GatePassed(spec.silver_table, tuple(rows))
+    return GatePassed(spec.silver_table, version, tuple(rows))
+
+
+def last_gate(spark: SparkSession, spec: LayerSpec) -> DataFrame:
+    """The checks of the last gate run, with the silver version they were made on."""
+    return published.read_published(spark, spec.gate_path, GATE_SCHEMA)
+
+
+def passed_gate(spark: SparkSession, spec: LayerSpec) -> GatePassed | None:
+    """The proof of an earlier gate run, if that passed on what the silver table holds now."""
+    version, rows = silver_version(spark, spec), last_gate(spark, spec).collect()
+    if version and rows and all(r["passed"] and r["silver_version"] == version for r in rows):
+        return GatePassed(spec.silver_table, version, tuple(rows))
+    return None
 
 
 def gold_counts(silver: DataFrame, spec: LayerSpec) -> DataFrame:
@@ -158,11 +197,11 @@ def gold_counts(silver: DataFrame, spec: LayerSpec) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, spec: LayerSpec, gate: GatePassed | None,
-               run_ts: dt.datetime | None = None, silver: DataFrame | None = None) -> DataFrame:
-    """Aggregate the unmasked silver table into gold and publish it, only after the gate passed."""
-    if gate is None or gate.silver_table != spec.silver_table:
-        raise StageFailed(f"gold is published only after the quality gate passed for {spec.silver_table}")
-    gold = gold_counts(silver if silver is not None else spark.table(spec.silver_table), spec)
+               run_ts: dt.datetime | None = None) -> DataFrame:
+    """Aggregate the unmasked silver table into gold and publish it, only after the gate passed on it."""
+    if gate is None or gate.silver_table != spec.silver_table or gate.silver_version != silver_version(spark, spec):
+        raise StageFailed(f"gold is published only after the quality gate passed for what {spec.silver_table} holds")
+    gold = gold_counts(spark.table(spec.silver_table), spec)
     _publish(spark, gold, spec.gold_path, spec.gold_table, GOLD_SCHEMA, spec.partitions)
     stamp(spark, spec.ledger_path, spec.dataset, "gold", run_ts)
     return spark.table(spec.gold_table)

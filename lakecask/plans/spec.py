@@ -84,10 +84,26 @@ class LayerSpec:
     def duplicates_path(self) -> str:
         return f"{self.root}/duplicate_keys"
 
+    @property
+    def silver_version_path(self) -> str:
+        return f"{self.root}/silver_version"
+
+    @property
+    def gate_path(self) -> str:
+        return f"{self.root}/quality_gate"
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/run_ledger"
 
+    @property
+    def run_state_path(self) -> str:
+        return f"{self.root}/run_state"
+
+    @property
+    def failures_path(self) -> str:
+        return f"{self.root}/failures"
+
     @property
     def silver_table(self) -> str:
         return f"{self.silver_db}.{self.name}_silver"

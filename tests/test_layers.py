@@ -44,7 +44,8 @@ def test_silver_masked_gold_properties(spark, spec):
     with pytest.raises(layers.StageFailed):
         layers.build_gold(spark, spec, None)
     assert spark.read.parquet(spec.duplicates_path).count() == 1
-    gold = layers.build_gold(spark, spec, layers.GatePassed(spec.silver_table, ()))
+    assert "duplicate_keys" in spark.read.parquet(spec.failures_path).first().error
+    gold = layers.build_gold(spark, spec, layers.GatePassed(spec.silver_table, layers.silver_version(spark, spec), ()))
     assert gold.agg(F.sum("aggregated")).first()[0] == 5
     assert {r.brewery_type for r in gold.collect()} == {"micro", None, "MICRO", "micro "}
     stamped = {r.stage for r in current_state(spark, spec.ledger_path).collect()}
@@ -64,6 +65,20 @@ def test_gate_passes_on_clean_silver(spark, spec):
     gate = layers.enforce_gate(spark, spec)
     assert all(r["passed"] for r in gate.checks)
     assert layers.build_gold(spark, spec, gate).count() == 2
+    assert layers.passed_gate(spark, spec).silver_version == gate.silver_version
+    layers.build_silver(spark, spec)
+    assert layers.passed_gate(spark, spec) is None
+    with pytest.raises(layers.StageFailed):  # the proof holds for the earlier silver only
+        layers.build_gold(spark, spec, gate)
+
+
+def test_second_daily_run_reads_the_first_one_s_stamps(spark, sf001, scratch):
+    days = [dt.date(2026, 4, 2), dt.date(2026, 4, 2), dt.date(2026, 4, 3)]
+    runs = [{r.stage: r.outcome for r in layer_jobs.daily_layer_run(spark, sf001, as_of=d, root=f"{scratch}/daily").collect()} for d in days]
+    assert runs[0]["bronze"] == runs[0]["silver"] == runs[2]["silver"] == "succeeded"
+    assert list(runs[1].values()) == ["skipped", "skipped", "skipped", "failed", "not_reached"]
+    errors = spark.read.parquet(f"{scratch}/daily/failures").collect()
+    assert len(errors) >= 3 and all("duplicate_keys" in r.error for r in errors)
 
 
 def test_daily_run_stops_after_failed_gate(spark, sf001):

@@ -36,15 +36,18 @@ def _publish(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
         f"{path}/_published/{last + 1:012d}")
 
 
-def _write(df: DataFrame, path: str, by: Sequence[str]) -> str:
+def _write(df: DataFrame, path: str, by: Sequence[str], one_file: bool = False) -> str:
     folder = f"version=v-{uuid.uuid4().hex}"
-    df.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{path}/{folder}")
+    (df.repartition(*by) if one_file else df.hint("rebalance", *by)).write.partitionBy(*by).parquet(f"{path}/{folder}")
     return folder
 
 
-def replace_table(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Make ``df``, partitioned by ``by``, the whole content of the table; it may read the table itself."""
-    _publish(df.sparkSession, path, [_write(df, path, by)])
+def replace_table(df: DataFrame, path: str, by: Sequence[str], one_file: bool = False) -> None:
+    """Make ``df``, partitioned by ``by``, the whole content of the table; it may read the table itself.
+
+    With ``one_file`` each partition is a single file, written by one task.
+    """
+    _publish(df.sparkSession, path, [_write(df, path, by, one_file)])
 
 
 def replace_partitions(df: DataFrame, path: str, by: str, emptied: Sequence[str] = ()) -> None:

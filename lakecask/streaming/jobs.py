@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..runtime import new_run_dir
 from ..sources import tables
@@ -66,6 +67,20 @@ def streaming_pull_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pull_counts.pull_counts(spark, f"{run}/state")
 
 
+def compact_stream_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per pull from state that was folded midway, after which the stream went on, and at the end."""
+    run = new_run_dir(spark, "folded-counts")
+    listings = tables.listings(spark, tables_dir)
+    part = F.pmod(F.xxhash64(*listings.columns), F.lit(2))
+    for arrival in range(2):  # rows of every pull arrive before and after the first folding
+        listings.where(part == arrival).repartition(4).write.mode("append").parquet(f"{run}/arrived")
+        pull_counts.stream_pull_counts(spark, f"{run}/arrived", listings.schema, f"{run}/state", f"{run}/_checkpoint", files_per_batch=2)
+        pull_counts.fold_state(spark, f"{run}/state")
+    files = pull_counts.state_files(spark, f"{run}/state").withColumnRenamed("snapshot_date", "_pull")
+    counts = pull_counts.pull_counts(spark, f"{run}/state")
+    return counts.join(files, F.col("snapshot_date").eqNullSafe(F.col("_pull"))).drop("_pull")
+
+
 RUN_DAY_STATUS_SQL = """
 SELECT dataset, CAST(started_at AS DATE) AS day,
        CAST(count(DISTINCT stage) FILTER (WHERE status = 'succeeded') AS INTEGER) AS stages_done,
@@ -82,3 +97,4 @@ SELECT snapshot_date, count(*) AS rows, count(DISTINCT id) AS listings,
        count(*) FILTER (WHERE CAST(landed_at AS DATE) > snapshot_date) AS late_rows
 FROM listings GROUP BY snapshot_date
 """
+COMPACT_STREAM_STATE_SQL = f"SELECT *, CAST(1 AS INTEGER) AS state_files FROM ({STREAMING_PULL_COUNTS_SQL})"

@@ -3,7 +3,8 @@
 Each micro-batch is reduced to one row per (snapshot_date, id) with its rows and
 late rows and written to the state table partitioned by pull and epoch; a
 replayed epoch overwrites its own partitions, so the state survives restarts and
-no row is counted twice. The batch then emits fresh totals for the pulls it
+no row is counted twice. Folding puts what many batches left into one file per
+pull; readers then leave out the epochs that it covers. The batch then emits fresh totals for the pulls it
 touched, reading only those pulls' state partitions, so late rows show up as an
 updated count for their pull.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..runtime import checkpoint, path_exists
+from ..sources import published
 from ..sources.parquet import replace_partitions
 from .common import file_stream, run_available
 
@@ -38,6 +40,45 @@ def _totals(state: DataFrame) -> DataFrame:
         F.sum("late_rows").alias("late_rows"))
 
 
+FOLDED_SCHEMA = T.StructType([*STATE_SCHEMA, T.StructField("through_epoch", T.LongType())])
+
+
+def live_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The state of all batches: the folded part and the epochs after it, with their ``epoch``.
+
+    An epoch that was folded and is then replayed after a restart writes its partitions
+    again, with the same rows, and stays covered.
+    """
+    folded = published.read_published(spark, f"{state_path}_folded", FOLDED_SCHEMA)
+    through = folded.agg(F.max("through_epoch")).first()[0]
+    rows = folded.select(*STATE_SCHEMA.fieldNames(), F.col("through_epoch").alias("epoch"))
+    if path_exists(spark, state_path):
+        later = spark.read.schema(T.StructType([*STATE_SCHEMA, T.StructField("epoch", T.LongType())])).parquet(state_path)
+        rows = rows.unionByName(later if through is None else later.where(F.col("epoch") > through))
+    return rows
+
+
+def fold_state(spark: SparkSession, state_path: str) -> None:
+    """Put the state of all batches so far into one file per pull, without changing any count.
+
+    It is for the time between two runs of the stream. The folded files and the last epoch
+    that they cover are published in one step: a stop before it leaves the state as it
+    was, and after it the older files aren't read any more.
+    """
+    state = live_state(spark, state_path)
+    last = state.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return
+    folded = state.groupBy("snapshot_date", "id").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    published.replace_table(folded.withColumn("through_epoch", F.lit(last)), f"{state_path}_folded", ["snapshot_date"], one_file=True)
+
+
+def state_files(spark: SparkSession, state_path: str) -> DataFrame:
+    """(snapshot_date, state_files): how many files hold each pull's state."""
+    return live_state(spark, state_path).select("snapshot_date", F.input_file_name().alias("file")).groupBy(
+        "snapshot_date").agg(F.count_distinct("file").cast("int").alias("state_files"))
+
+
 def stream_pull_counts(spark: SparkSession, source_path: str, schema: T.StructType, state_path: str,
                        checkpoint_dir: str, files_per_batch: int | None = None,
                        updates_path: str | None = None) -> None:
@@ -53,8 +94,7 @@ def stream_pull_counts(spark: SparkSession, source_path: str, schema: T.StructTy
         replace_partitions(state, state_path, ["snapshot_date", "epoch"])
         if updates_path:
             touched = [r[0] for r in state.select("snapshot_date").distinct().collect()]
-            current = spark.read.schema(STATE_SCHEMA).parquet(state_path).where(
-                F.col("snapshot_date").isin(touched))
+            current = live_state(spark, state_path).where(F.col("snapshot_date").isin(touched))
             _totals(current).write.mode("overwrite").parquet(f"{updates_path}/epoch={epoch}")
 
     run_available(stream, checkpoint_dir, write)
@@ -62,6 +102,4 @@ def stream_pull_counts(spark: SparkSession, source_path: str, schema: T.StructTy
 
 def pull_counts(spark: SparkSession, state_path: str) -> DataFrame:
     """Current counts per pull: rows, distinct non-null ids and late rows."""
-    if not path_exists(spark, state_path):
-        return spark.createDataFrame([], "snapshot_date date, rows bigint, listings bigint, late_rows bigint")
-    return _totals(spark.read.schema(STATE_SCHEMA).parquet(state_path))
+    return _totals(live_state(spark, state_path))

@@ -11,7 +11,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from ..runtime import ship_package
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 TWO_SPACES = re.compile(r"\s\s")
 
-#: Words that a worker remembers at once; it then starts anew.
-REMEMBERED = 1_000_000
+#: Words that a worker remembers at once; it then starts anew. Longer ones are soon forgotten.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
 #: Characters of text that are encoded together.
 AT_ONCE = 1_000_000
 #: From this many bytes on, a word's next merge comes from a heap instead of a scan.
@@ -115,10 +115,14 @@ class ByteBpe:
         ids, ends = parts[left].tobytes(), 4 * left.sum(axis=1).cumsum()
         return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
+    @cached_property
+    def rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
     def merge_long(self, word: bytes) -> bytes:
         """The same merges in the same order, for a word whose scans would add up."""
         ids = self.of_byte[np.frombuffer(word, dtype=np.uint8)].tolist()
-        n, rank = len(ids), dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+        n, rank = len(ids), self.rank_by_pair
         after, before = [*range(1, n), -1], list(range(-1, n - 1))
         waiting = [(r, i, ids[i], ids[i + 1]) for i in range(n - 1)
                    if (r := rank.get(ids[i] << 32 | ids[i + 1])) is not None]
@@ -167,13 +171,18 @@ class ByteBpe:
                 words = text.split(" ")
                 first.append(words[:1])
                 rest.append(words[1:])
+        long = []
         for known, lists, space in ((self.exact, first, ""), (self.spaced, rest, " ")):
             asked = set().union(*lists)
             if new := [x for x in asked if x not in known]:
                 self.learn(known, new, space)
+                long += [(known, x) for x in new if len(x) > LONGEST_REMEMBERED]
                 if len(known) < len(asked):
                     self.learn(known, [x for x in asked if x not in known], space)
-        return [b"".join([*map(self.exact.__getitem__, a), *map(self.spaced.__getitem__, b)]) for a, b in zip(first, rest)]
+        ids = [b"".join([*map(self.exact.__getitem__, a), *map(self.spaced.__getitem__, b)]) for a, b in zip(first, rest)]
+        for known, x in long:
+            known.pop(x, None)
+        return ids
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """``encode`` over any number of texts, some at a time."""

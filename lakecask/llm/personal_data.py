@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .spans import let, locate
+from .spans import cut, in_chunks, let, locate, running
 
 # A pattern starts only where its first run of characters starts (or where the last match
 # ended), so that long runs without a match are read once. ``+`` after a quantifier keeps
@@ -81,14 +81,14 @@ def _valid_iban(found: Column) -> Column:
     return plain.rlike(IBAN_SIZED) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
-def _whole_ibans(text: Column, starts: Column) -> Column:
+def _whole_ibans(chunks: Column, starts: Column) -> Column:
     """The account numbers that begin at ``starts``.
 
     Capitals and digits that follow a number look like more of it, so each end at a blank is
     tried, and each start on its own: one number can't hide the next.
     """
     def whole(m: Column) -> Column:
-        longest = F.regexp_extract(F.substring(text, m["start"] + 1, F.lit(65)), IBAN, 0)
+        longest = F.regexp_extract(cut(chunks, m["start"], m["start"] + 65), IBAN, 0)
         ends = let(F.split(longest, " "), lambda words: F.transform(
             F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " ")))
         return F.array_max(F.transform(F.filter(ends, _valid_iban), F.length))
@@ -97,27 +97,28 @@ def _whole_ibans(text: Column, starts: Column) -> Column:
     return F.filter(sized, lambda m: m["end"].isNotNull())
 
 
-def _in_context(text: Column, found: Column, words: str) -> Column:
-    """``found`` as (start, end, near): whether one of ``words`` is near the span or its list.
-
-    Spans that follow each other within the context's reach are a list, and what is near
-    one of them holds for all.
-    """
+def _with_context(chunks: Column, found: Column, words: str) -> Column:
+    """``found`` as (start, end, near): whether one of ``words`` is near the span."""
     def own(m: Column) -> Column:
-        first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.concat(F.substring(text, first + 1, m["start"] - first), F.lit(" "), F.substring(text, m["end"] + 1, F.lit(CONTEXT_CHARS)))
+        before = cut(chunks, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)), m["start"])
+        near = F.concat(before, F.lit(" "), cut(chunks, m["end"], m["end"] + CONTEXT_CHARS))
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), near.rlike(f"(?i)({words})").alias("near"))
 
-    def pass_on(spans: Column) -> Column:
-        def step(done: Column, m: Column) -> Column:
-            last = F.get(done, F.size(done) - 1)
-            apart = F.greatest(m["start"] - last["end"], last["start"] - m["end"])
-            near = m["near"] | F.coalesce(last["near"] & (apart <= CONTEXT_CHARS), F.lit(False))
-            return F.concat(done, F.array(F.struct(m["start"].alias("start"), m["end"].alias("end"), near.alias("near"))))
+    return F.transform(found, own)
+
+
+def _pass_on(spans: Column) -> Column:
+    """``near`` holds for spans after a near one too, if they are a list; the result is reversed.
 
-        return F.reverse(F.aggregate(spans, F.array().cast("array<struct<start:int,end:int,near:boolean>>"), step))
+    Spans that follow each other within the context's reach are a list.
+    """
+    def apart(m: Column, i: Column) -> Column:
+        last = F.get(spans, i - 1)
+        return F.coalesce(F.greatest(m["start"] - last["end"], last["start"] - m["end"]) > CONTEXT_CHARS, F.lit(True))
 
-    return pass_on(pass_on(F.transform(found, own)))
+    latest = lambda which: running(F.transform(spans, lambda m, i: F.when(which(m, i), i).otherwise(-1)), F.greatest, F.lit(-1))
+    return let(latest(lambda m, i: m["near"]), lambda nears: let(latest(apart), lambda breaks: F.reverse(F.transform(
+        spans, lambda m, i: F.struct(m["start"].alias("start"), m["end"].alias("end"), (F.get(nears, i) >= F.get(breaks, i)).alias("near"))))))
 
 
 SEARCHES = {
@@ -127,20 +128,17 @@ SEARCHES = {
 
 
 def _search(text: Column, kind: str) -> Column:
-    """Confirmed spans of one kind, each with a score from its prior and its context."""
+    """Matches of one kind that are confirmed, or for account numbers may begin one."""
     pattern, needs, valid = SEARCHES[kind]
     found = locate(text, pattern, F.contains(text, F.lit(needs)) if needs else None)
-    if valid is not None:
-        found = F.filter(found, lambda m: valid(m["match"]))
-    if kind == "iban":
-        found = _whole_ibans(text, found)
+    return found if valid is None else F.filter(found, lambda m: valid(m["match"]))
 
-    def scored(m: Column) -> Column:
-        bonus = F.when(m["near"], CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
-                        F.least(F.lit(1.0), F.lit(PRIOR[kind]) + bonus).alias("score"))
 
-    return F.transform(_in_context(text, found, CONTEXT_WORDS[kind]), scored)
+def _scored(spans: Column, kind: str) -> Column:
+    """Spans of one kind, each with a score from its prior and its context."""
+    return F.transform(spans, lambda m: F.struct(
+        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+        F.least(F.lit(1.0), F.lit(PRIOR[kind]) + F.when(m["near"], CONTEXT_BONUS).otherwise(0.0)).alias("score")))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", into: str = "personal_data",
@@ -154,9 +152,19 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     existing column named ``into`` is replaced.
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    base = [_search(source, k) for k in BASE_KINDS]
-    more = [F.filter(_search(source, k), lambda s: s["score"] >= threshold) for k in ADDED_KINDS]
-    return docs.withColumn(into, F.concat(*base, *more).cast(SPANS))
+    prefix = "_" + max(docs.columns, key=len)  # longer than any column's name
+    chunks, places = f"{prefix}_chunks", {k: f"{prefix}_{k}" for k in SEARCHES}
+    column = lambda name: F.col(f"`{name}`")
+    # Each step is a column of its own, as one expression of this depth couldn't be planned.
+    steps = docs.withColumns({place: _search(source, k) for k, place in places.items()})
+    steps = steps.withColumn(chunks, F.when(F.greatest(*[F.size(column(p)) for p in places.values()]) > 0, in_chunks(source)))
+    steps = steps.withColumn(places["iban"], _whole_ibans(column(chunks), column(places["iban"])))
+    steps = steps.withColumns({p: _with_context(column(chunks), column(p), CONTEXT_WORDS[k]) for k, p in places.items()})
+    for _ in range(2):  # on to the text's end, and back
+        steps = steps.withColumns({p: _pass_on(column(p)) for p in places.values()})
+    base = [_scored(column(places[k]), k) for k in BASE_KINDS]
+    more = [F.filter(_scored(column(places[k]), k), lambda s: s["score"] >= threshold) for k in ADDED_KINDS]
+    return steps.withColumn(into, F.concat(*base, *more).cast(SPANS)).drop(chunks, *places.values())
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -165,27 +173,21 @@ def mask_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0
     Overlapping spans become one, named for the one that starts first (of those, the
     longest). Texts without personal data, null ones included, stay as they are.
     """
-    found = "_personal_data"
-    while found in docs.columns:
-        found = f"_{found}"
-    whole = F.col(f"`{text}`")
-    by_start = lambda s: F.array_sort(F.transform(s, lambda x: F.struct(
+    prefix = "_" + max(docs.columns, key=len)  # longer than any column's name
+    whole, found, chunks, ends = F.col(f"`{text}`"), *(f"{prefix}_{name}" for name in ("found", "chunks", "ends"))
+    column = lambda name: F.col(f"`{name}`")
+    by_start = F.array_sort(F.transform(column(found), lambda x: F.struct(
         x["start"].alias("start"), (-x["end"]).alias("minus_end"), x["kind"].alias("kind"))))
 
-    def masked(spans: Column) -> Column:
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-        def step(acc: Column, s: Column) -> Column:
-            end = -s["minus_end"]
-            gap = F.substring(whole, acc["at"] + 1, s["start"] - acc["at"])
-            label = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-            return F.when(s["start"] >= acc["at"], F.struct(
-                end.alias("at"), F.concat(acc["parts"], F.array(gap, label)).alias("parts"))).otherwise(F.struct(
-                    F.greatest(acc["at"], end).alias("at"), acc["parts"].alias("parts")))
-
-        return F.aggregate(spans, begin, step, lambda acc: F.concat(
-            F.array_join(acc["parts"], ""), F.substring(whole, acc["at"] + 1, F.length(whole))))
-
-    return (find_personal_data(docs, text, found, threshold)
-            .withColumn(text, F.when(F.size(found) > 0, let(by_start(F.col(found)), masked)).otherwise(whole))
-            .drop(found))
+    def replaced(s: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(column(ends), i - 1), F.lit(0))
+        label = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return F.when(s["start"] >= before, F.concat(cut(column(chunks), before, s["start"]), label)).otherwise("")
+
+    masked = F.concat(F.array_join(F.transform(column(found), replaced), ""),
+                      cut(column(chunks), F.get(column(ends), F.size(column(ends)) - 1), F.length(whole)))
+    some = F.size(column(found)) > 0
+    return (find_personal_data(docs, text, found, threshold).withColumn(found, by_start)
+            .withColumns({chunks: F.when(some, in_chunks(whole)),
+                          ends: F.when(some, running(F.transform(column(found), lambda s: -s["minus_end"]), F.greatest, F.lit(0)))})
+            .withColumn(text, F.when(some, masked).otherwise(whole)).drop(found, chunks, ends))

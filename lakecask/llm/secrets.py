@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .spans import let, locate
+from .spans import let, locate, running
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
@@ -51,21 +51,14 @@ def _linked(parts: Column, scope: int) -> Column:
     """Strong parts, and weak ones with a complementary part at most ``scope`` away.
 
     ``parts`` is sorted by start. Of the parts before one, only the furthest end of each
-    side counts, and of those after it the first start, so one pass in each direction
-    finds all links, however many parts the text holds and however long they are.
+    side counts, and of those after it the first start, so a running maximum in each
+    direction finds all links, however many parts the text holds and however long they are.
     """
     def linked(ordered: Column, first: Callable[[Column], Column], last: Callable[[Column], Column]) -> Column:
-        begin = F.struct(F.lit(None).cast("int").alias("secret"), F.lit(None).cast("int").alias("rest"),
-                         F.array().cast("array<boolean>").alias("linked"))
-
-        def step(acc: Column, p: Column) -> Column:
-            secret = p["part"] == "secret"
-            near = F.coalesce(first(p) - F.when(secret, acc["rest"]).otherwise(acc["secret"]) <= scope, F.lit(False))
-            return F.struct(F.greatest(acc["secret"], F.when(secret, last(p))).alias("secret"),
-                            F.greatest(acc["rest"], F.when(~secret, last(p))).alias("rest"),
-                            F.concat(acc["linked"], F.array(near)).alias("linked"))
-
-        return F.aggregate(ordered, begin, step, lambda acc: acc["linked"])
+        furthest = lambda secret: running(F.transform(ordered, lambda p: F.when((p["part"] == "secret") == secret, last(p))),
+                                          F.greatest, F.lit(None).cast("int"))
+        return let(furthest(True), lambda secrets: let(furthest(False), lambda others: F.transform(ordered, lambda p, i: F.coalesce(
+            first(p) - F.get(F.when(p["part"] == "secret", others).otherwise(secrets), i) <= scope, F.lit(False)))))
 
     before = linked(parts, lambda p: p["start"], lambda p: p["end"])
     after = F.reverse(linked(F.reverse(parts), lambda p: -p["end"], lambda p: -p["start"]))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..runtime import ship_package
+from .spans import let
 from .storage import stored
 
 #: Principal dimensions that make up the grid.
@@ -36,10 +37,15 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _blocks(classes: DataFrame, axes: np.ndarray, cell: float) -> DataFrame:
-    """The sorted sequence, one row for each block with its box on the principal dimensions."""
+    """The sorted sequence, one row for each block with its box.
+
+    A vector's place is its principal dimensions and the length of the part outside them:
+    two vectors are at least as far apart as their places.
+    """
     on_axis = lambda k: F.aggregate(F.zip_with("unit", F.slice(F.array(*map(F.lit, axes[:, k].tolist())), F.lit(1), F.size("unit")),
                                                lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
-    places = F.array(*[on_axis(k) for k in range(axes.shape[1])])
+    outside = lambda p: F.sqrt(F.greatest(F.lit(0.0), 1 - F.aggregate(p, F.lit(0.0), lambda total, x: total + x * x)))
+    places = let(F.array(*[on_axis(k) for k in range(axes.shape[1])]), lambda p: F.concat(p, F.array(outside(p))))
     cells = [F.floor(F.get("place", F.lit(k)) / cell).alias(f"c{k}") for k in range(axes.shape[1])]
     order = ["label", "width", *[f"c{k}" for k in range(axes.shape[1])], "node"]
     ordered = classes.withColumn("width", F.size("unit")).withColumn("place", places).select("*", *cells)
@@ -105,26 +111,30 @@ def least_reachable(nodes: list, i: np.ndarray, j: np.ndarray) -> list:
     return [nodes[order[r]] for r in reach]
 
 
-def _close_blocks(blocks: DataFrame, cell: float) -> DataFrame:
+def _close_blocks(blocks: DataFrame, cell: float, dimensions: int) -> DataFrame:
     """Pairs of blocks, each once, whose boxes are near enough to hold a link.
 
-    They meet on the cells of the first dimension that they reach into, so no block is
-    held against all others.
+    They meet in the cells of the grid that they reach into, so no block is held against
+    all others. Of the cells that two blocks share, only the least one gives the pair.
     """
-    boxes = blocks.select("label", "width", "block", "low", "high")
-    cells = lambda margin: F.explode(F.sequence(F.floor((F.get("low", F.lit(0)) - margin) / cell),
-                                                F.floor((F.get("high", F.lit(0)) + margin) / cell))).alias("c")
-    a = boxes.select("label", "width", "block", "low", "high", cells(0.0)).alias("a")
-    b = boxes.select("label", "width", "block", "low", "high", cells(cell)).alias("b")
+    def in_cells(name: str, margin: float) -> DataFrame:
+        first = [F.floor((F.get("low", F.lit(k)) - margin) / cell).alias(f"f{k}") for k in range(dimensions)]
+        found = blocks.select("label", "width", "block", "low", "high", *first)
+        for k in range(dimensions):
+            found = found.withColumn(f"c{k}", F.explode(F.sequence(f"f{k}", F.floor((F.get("high", F.lit(k)) + margin) / cell))))
+        return found.alias(name)
+
     apart = F.zip_with(F.zip_with("a.low", "b.high", lambda x, y: x - y), F.zip_with("b.low", "a.high", lambda x, y: x - y),
                        lambda x, y: F.greatest(x, y, F.lit(0.0)))
     near = F.aggregate(apart, F.lit(0.0), lambda total, x: total + x * x) <= cell ** 2
-    return a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.width") == F.col("b.width")) & (F.col("a.c") == F.col("b.c"))
-                  & (F.col("a.block") <= F.col("b.block")) & near).select(
-        F.col("a.block").alias("a"), F.col("b.block").alias("b")).distinct()
+    meet = (F.col("a.block") <= F.col("b.block")) & near
+    for k in range(dimensions):
+        meet &= (F.col(f"a.c{k}") == F.col(f"b.c{k}")) & (F.col(f"a.c{k}") == F.greatest(f"a.f{k}", f"b.f{k}"))
+    return in_cells("a", 0.0).join(in_cells("b", cell), ["label", "width"]).where(meet).select(
+        F.col("a.block").alias("a"), F.col("b.block").alias("b"))
 
 
-def _links(blocks: DataFrame, cell: float, least: float) -> DataFrame:
+def _links(blocks: DataFrame, cell: float, dimensions: int, least: float) -> DataFrame:
     """(node, links, component) for every linked class of each close pair of blocks.
 
     ``links`` counts the vectors of the other classes that it is linked with, ``component``
@@ -154,7 +164,7 @@ def _links(blocks: DataFrame, cell: float, least: float) -> DataFrame:
 
     part = F.struct("nodes", "copies", "places", "units")
     side = lambda name, into: blocks.select(F.col("block").alias(name), part.alias(into))
-    return _close_blocks(blocks, cell).join(side("a", "left"), "a").join(side("b", "right"), "b").mapInArrow(
+    return _close_blocks(blocks, cell, dimensions).join(side("a", "left"), "a").join(side("b", "right"), "b").mapInArrow(
         join, f"node {kind}, links long, component {kind}")
 
 
@@ -174,19 +184,18 @@ def find_near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "em
                           F.col(f"`{vector}`").cast("array<double>").alias("vector"))
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)
     largest = F.aggregate("vector", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))
+    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))
+    divided = lambda v, by: let(by, lambda n: F.transform(v, lambda x: x / n))
     usable = F.col("key").isNotNull() & F.col("label").isNotNull() & ~F.exists("vector", bad) & (largest > 0)
-    length = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda a, x: a + x * x))
     classes = stored(
         rows.where(usable).groupBy("label", "vector").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("largest", largest).withColumn("unit", F.transform("vector", lambda x: x / F.col("largest")))
-        .withColumn("length", length).withColumn("unit", F.transform("unit", lambda x: x / F.col("length")))
-        .drop("largest", "length"), "vectors")
+        .withColumn("unit", let(divided(F.col("vector"), largest), lambda v: divided(v, length(v)))), "vectors")
 
-    cell = math.sqrt(2 - 2 * least_cosine) * (1 + 1e-9)
+    cell = math.sqrt(2 - 2 * least_cosine) * (1 + 1e-6)
     width, count = classes.agg(F.max(F.size("unit")), F.count(F.lit(1))).first()
     axes = principal_axes(classes, width) if count > 1 else np.eye(width or 1, 1)
     blocks = stored(_blocks(classes.drop("vector"), axes, cell).withColumn("block", F.monotonically_increasing_id()), "blocks")
-    links = stored(_links(blocks, cell, least_cosine), "links")
+    links = stored(_links(blocks, cell, axes.shape[1], least_cosine), "links")
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(
         connected_components(links, "node", "component"), "node", "left")
     placed = classes.drop("unit").join(linked, "node", "left").select(

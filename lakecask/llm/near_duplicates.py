@@ -203,10 +203,11 @@ def _placed(docs: DataFrame, text: str, key: str, words: int, percent: int) -> D
     classes = stored(sketches.where("size > 0 and key is not null").groupBy("fingerprint").agg(
         F.min(F.struct("key", "version")).alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands")).withColumn(
         "node", F.monotonically_increasing_id()), "classes")
-    banded = classes.select("node", "size", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.min(F.struct("node", "size")).alias("least"), F.count(F.lit(1)).alias("n"))
+    banded = classes.select("node", "size", "first.key", F.explode("bands").alias("band"))
+    # Each bucket is first compared with its oldest text: copies are nearer to it than to each other.
+    shared = stored(banded.groupBy("band").agg(F.min(F.struct("key", "node", "size")).alias("least"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").drop("n"), "buckets")
-    members = stored(_likely(banded, "band", shared.select("band")).join(shared, "band"), "members")
+    members = stored(_likely(banded.drop("key"), "band", shared.select("band")).join(shared, "band"), "members")
 
     wanted = classes.select("node", "first.key", "first.version").join(members.select("node").distinct(), "node")
     sets = stored(_sets(source, wanted, words), "shingles")

@@ -40,13 +40,13 @@ def merge_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*API_FIELDS)
 
 
-_V_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in version_order())
+VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in version_order())
 _CHANGE = ("name", "brewery_type", "address_1", "city", "state_province", "postal_code", "country",
            "longitude", "latitude", "phone", "website_url", "state")
 MERGE_LISTING_CHANGES_SQL = f"""
 WITH b AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_V_ORDER}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER_SQL}) AS rn
     FROM listings WHERE id IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM listings))
   WHERE rn = 1),
 w AS (
@@ -66,3 +66,7 @@ STREAMING_CHANGE_MERGE_SQL = (
     "SELECT id, name, brewery_type, city, state_province, country, phone, website_url FROM ("
     + MERGE_LISTING_CHANGES_SQL + ")"
 )
+
+MAINTAINED_GOLD_SQL = f"""
+SELECT brewery_type, country, state, count(*) AS aggregated FROM ({MERGE_LISTING_CHANGES_SQL}) GROUP BY ALL
+"""

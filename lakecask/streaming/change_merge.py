@@ -38,18 +38,23 @@ def initialise_target(base: DataFrame, target_path: str, buckets: int) -> None:
     published.replace_partitions(init, target_path, "bucket")
 
 
+def with_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """Target rows beside the changes to their listings; ``_newer`` tells which changes still apply."""
+    w = winners.select(F.col("listing_id").alias("id"), F.col("op").alias("_op"),
+                       F.col("changed_at").alias("_at"), F.col("change_id").alias("_cid"),
+                       *[F.col(c).alias(f"_new_{c}") for c in CHANGE_FIELDS])
+    return current.join(w, "id", "full").withColumn("_newer", F.col("_op").isNotNull() & (
+        F.col("applied_at").isNull()
+        | (F.struct(F.col("_at"), F.col("_cid")) > F.struct(F.col("applied_at"), F.col("applied_change_id")))))
+
+
 def merge_batch(spark: SparkSession, changes: DataFrame, target_path: str, buckets: int) -> None:
     """Apply one micro-batch of changes to the touched buckets of the target."""
     buckets = bucket_count(spark, target_path, buckets)
     winners = checkpoint(winning_changes(changes).withColumn("bucket", bucket_of(F.col("listing_id"), buckets)))
     current = rows_of_buckets(published.read_published(spark, target_path, TARGET_SCHEMA), winners)
-    w = winners.select(F.col("listing_id").alias("id"), F.col("op").alias("_op"),
-                       F.col("changed_at").alias("_at"), F.col("change_id").alias("_cid"),
-                       *[F.col(c).alias(f"_new_{c}") for c in CHANGE_FIELDS])
-    j = current.join(w, "id", "full")
-    newer = F.col("_op").isNotNull() & (
-        F.col("applied_at").isNull()
-        | (F.struct(F.col("_at"), F.col("_cid")) > F.struct(F.col("applied_at"), F.col("applied_change_id"))))
+    j = with_winners(current, winners)
+    newer = F.col("_newer")
     upsert = newer & (F.col("_op") == "upsert")
     delete = newer & (F.col("_op") == "delete")
     cols = [F.col("id")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import new_run_dir
 from ..sources import tables
-from . import bronze_ingest, change_merge, pull_counts, run_status
+from . import bronze_ingest, change_merge, gold_upkeep, overdue, pull_counts, run_status
 
 
 def _source(tables_dir: str, name: str) -> str:
@@ -81,6 +81,46 @@ def compact_stream_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(files, F.col("snapshot_date").eqNullSafe(F.col("_pull"))).drop("_pull")
 
 
+def overdue_stage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful stage runs that the next stage didn't follow within half an hour.
+
+    The run log arrives in three parts, in order of time, and the stream stops after each.
+    """
+    run, log = new_run_dir(spark, "overdue"), tables.run_log(spark, tables_dir)
+    day = F.datediff(F.to_date("started_at"), F.lit("1970-01-01"))
+    first, last = log.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return overdue.alerts(spark, f"{run}/alerts")
+    for part in range(3):
+        arrived = F.floor((day - first) * 3 / (last - first + 1)) == part
+        log.where(arrived).write.mode("append").parquet(f"{run}/arrived")
+        overdue.stream_alerts(spark, f"{run}/arrived", log.schema, f"{run}/alerts", f"{run}/_checkpoint")
+    return overdue.alerts(spark, f"{run}/alerts")
+
+
+def maintain_gold_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold counts of the latest pull, kept in step with the correction feed as it arrives."""
+    from ..plans.merge_jobs import current_directory
+
+    run, buckets = new_run_dir(spark, "gold-stream"), _buckets(spark)
+    gold_upkeep.initialise(current_directory(tables.listings(spark, tables_dir)), run, buckets)
+    gold_upkeep.stream_gold(spark, _source(tables_dir, "listing_changes"), _schema(spark, tables_dir, "listing_changes"),
+                            run, f"{run}/_checkpoint", buckets)
+    return gold_upkeep.gold_counts(spark, run)
+
+
+OVERDUE_STAGE_ALERTS_SQL = """
+WITH r AS (SELECT run_id, dataset, stage, started_at, started_at + INTERVAL 30 MINUTE AS deadline,
+                  CASE stage WHEN 'bronze' THEN 'silver' WHEN 'silver' THEN 'silver_anom'
+                             WHEN 'silver_anom' THEN 'dataquality' WHEN 'dataquality' THEN 'gold' END AS overdue_stage
+           FROM run_log WHERE status = 'succeeded')
+SELECT r.run_id, r.dataset, r.stage, overdue_stage, deadline,
+       arg_max(n.status, (n.started_at, n.run_id)) FILTER (WHERE n.run_id IS NOT NULL) AS last_status
+FROM r LEFT JOIN run_log n ON n.dataset = r.dataset AND n.stage = overdue_stage AND n.started_at BETWEEN r.started_at AND deadline
+WHERE overdue_stage IS NOT NULL AND deadline < (SELECT max(started_at) FROM run_log)
+GROUP BY ALL HAVING count(*) FILTER (WHERE n.status = 'succeeded') = 0
+"""
+
 RUN_DAY_STATUS_SQL = """
 SELECT dataset, CAST(started_at AS DATE) AS day,
        CAST(count(DISTINCT stage) FILTER (WHERE status = 'succeeded') AS INTEGER) AS stages_done,

@@ -9,7 +9,7 @@ one row with its final status, the attempts it took and the raw body, ready for
 
 Options:
     url                  page URL template with ``{page}`` and optionally ``{per_page}``
-    pages                number of pages to fetch (1..pages)
+    pages                number of pages to fetch (1..pages), or the ranges to fetch, such as ``1-40,43-90``
     per_page             records per page (default 50)
     pages_per_partition  pages per task (default 8)
     timeout              seconds per request (default 10)
@@ -48,6 +48,13 @@ class PageRange(InputPartition):
         self.first, self.last = first, last
 
 
+def page_ranges(pages: str) -> list[tuple[int, int]]:
+    """The first and last page of each range that the option ``pages`` names."""
+    if pages.isdecimal():
+        return [(1, int(pages))]
+    return [(int(first), int(last)) for first, last in (r.split("-") for r in pages.split(","))]
+
+
 def retry_delay(headers, attempt: int, backoff: float) -> float:
     """Seconds to wait before the next try: the server's Retry-After (in seconds)
     when it sends one, else exponential back-off."""
@@ -92,7 +99,7 @@ def fetch_page(url: str, timeout: float, attempts: int, backoff: float):
 class DirectoryApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
-        self.pages = int(options["pages"])
+        self.pages = page_ranges(options["pages"])
         self.per_page = int(options.get("per_page", 50))
         self.chunk = max(1, int(options.get("pages_per_partition", 8)))
         self.timeout = float(options.get("timeout", 10))
@@ -101,8 +108,8 @@ class DirectoryApiReader(DataSourceReader):
         self.keep_failures = options.get("failures", "raise") == "keep"
 
     def partitions(self):
-        return [PageRange(p, min(p + self.chunk - 1, self.pages))
-                for p in range(1, self.pages + 1, self.chunk)]
+        return [PageRange(p, min(p + self.chunk - 1, last))
+                for first, last in self.pages for p in range(first, last + 1, self.chunk)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         for page in range(partition.first, partition.last + 1):
@@ -127,8 +134,8 @@ class DirectoryApiSource(DataSource):
         return DirectoryApiReader(self.options)
 
 
-def read_api(spark: SparkSession, url: str, pages: int, **options) -> DataFrame:
-    """Fetch pages 1..``pages`` of ``url`` in parallel; one row per page."""
+def read_api(spark: SparkSession, url: str, pages: int | str, **options) -> DataFrame:
+    """Fetch pages 1..``pages`` of ``url``, or the ranges it names, in parallel; one row per page."""
     ship_package(spark)
     spark.dataSource.register(DirectoryApiSource)
     reader = spark.read.format("directory_api").option("url", url).option("pages", str(pages))

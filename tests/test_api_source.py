@@ -28,6 +28,17 @@ def test_reads_pages_in_parallel(spark, scratch):
         api.read_api(spark, f"file://{folder}/page-{{page}}.json", 7, attempts=1).collect()
 
 
+def test_reads_only_the_ranges_named(spark, scratch):
+    folder = f"{scratch}/pages"
+    os.makedirs(folder)
+    for p in (2, 3, 4, 900000000):
+        with open(f"{folder}/page-{p}.json", "w") as f:
+            f.write("[]")
+    df = api.read_api(spark, f"file://{folder}/page-{{page}}.json", "2-4,900000000-900000000", pages_per_partition=2)
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted(r.page for r in df.collect()) == [2, 3, 4, 900000000]
+
+
 class _Resp(io.BytesIO):
     status = 200
 

@@ -71,11 +71,12 @@ def compact_stream_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per pull from state that was folded midway, after which the stream went on, and at the end."""
     run = new_run_dir(spark, "folded-counts")
     listings = tables.listings(spark, tables_dir)
-    part = F.pmod(F.xxhash64(*listings.columns), F.lit(2))
-    for arrival in range(2):  # rows of every pull arrive before and after the first folding
-        listings.where(part == arrival).repartition(4).write.mode("append").parquet(f"{run}/arrived")
-        pull_counts.stream_pull_counts(spark, f"{run}/arrived", listings.schema, f"{run}/state", f"{run}/_checkpoint", files_per_batch=2)
-        pull_counts.fold_state(spark, f"{run}/state")
+    part = F.pmod(F.xxhash64(*listings.columns), F.lit(4))
+    for arrival in range(4):  # rows of every pull arrive before and after the first folding
+        listings.where(part == arrival).write.mode("append").parquet(f"{run}/arrived")
+        pull_counts.stream_pull_counts(spark, f"{run}/arrived", listings.schema, f"{run}/state", f"{run}/_checkpoint")
+        if arrival % 2:
+            pull_counts.fold_state(spark, f"{run}/state")
     files = pull_counts.state_files(spark, f"{run}/state").withColumnRenamed("snapshot_date", "_pull")
     counts = pull_counts.pull_counts(spark, f"{run}/state")
     return counts.join(files, F.col("snapshot_date").eqNullSafe(F.col("_pull"))).drop("_pull")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..runtime import ship_package
+from ..runtime import bound_batches, ship_package
 from .storage import stored
 
 #: A pair with a similarity of 0.8 misses all bands about six times in 100,000.
@@ -198,6 +198,7 @@ def _version(text: str) -> Column:
 def _placed(docs: DataFrame, text: str, key: str, words: int, percent: int) -> DataFrame:
     """(key, version, size, component_id, kept) for each row."""
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col(f"`{key}`").alias("key"), _version(text).alias("version"), F.col(f"`{text}`").alias("text"))
     sketches = stored(_sketches(source, words), "sketches")
     classes = stored(sketches.where("size > 0 and key is not null").groupBy("fingerprint").agg(

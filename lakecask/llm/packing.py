@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..runtime import ship_package
+from ..runtime import bound_batches, ship_package
 from . import token_ids
 from .storage import stored
 
@@ -32,6 +32,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, text: str = "text", key: s
     ``task`` that made it with its rank there among pieces of that length.
     """
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

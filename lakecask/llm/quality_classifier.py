@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import ship_package
+from ..runtime import bound_batches, ship_package
 from .storage import stored
 
 #: Rounds of exchange, and how sure a classifier must be to pass a document on.
@@ -117,6 +117,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, text: str = "text", sou
     named ``into`` is replaced.
     """
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     model = train(docs, labels, text, source, lang, key, label)
     if not model:
         return docs.withColumn(into, F.lit(None).cast("double"))

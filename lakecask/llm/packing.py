@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..runtime import bound_batches, ship_package
+from ..runtime import bound_batches, join_small, ship_package
 from . import token_ids
 from .storage import stored
 
@@ -36,11 +36,13 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, text: str = "text", key: s
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task, seen = token_ids.load(vocabulary), TaskContext.get().partitionId(), [0] * (size + 1)
+        texts, task, seen = token_ids.load(vocabulary), TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
             rows, pieces, starts, totals, ranks = [], [], [], [], []
-            for i, value in enumerate(batch.column(1)):
-                ids = ids_of(value.as_py() or "") + end
+            lists = texts.lists(batch.column(1).fill_null(""))
+            tokens, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            for i, (first, last) in enumerate(zip(ends, ends[1:])):
+                ids = tokens[first:last].tobytes() + end
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at:at + 4 * size]
                     rows.append(i)
@@ -93,6 +95,7 @@ def place_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
 
     Ranks within a task become ranks in the whole corpus by adding the pieces of equal
     length in earlier tasks. The histogram and the table of places are bounded by ``size``.
+    As long as the numbers of those pieces are few, the pieces themselves stay where they are.
     """
     spark = pieces.sparkSession
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,7 +103,8 @@ def place_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
         "length", "task", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     places = spark.createDataFrame(combine_lengths(histogram, size), PLACES)
-    ranked = pieces.join(counts.drop("n"), ["length", "task"]).withColumn("at", F.col("rank") + F.col("before"))
+    ranked = join_small(pieces, counts.drop("n"), ["length", "task"], max_rows=200_000).withColumn(
+        "at", F.col("rank") + F.col("before"))
     held = F.broadcast(places)
     return (ranked.join(held, (ranked["length"] == held["length"]) & (F.col("at") >= F.col("from_rank"))
                         & (F.col("at") < F.col("to_rank")))

@@ -5,10 +5,33 @@ from __future__ import annotations
 import os
 import string
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Words that a worker remembers at once; it then starts anew. Longer ones aren't remembered.
-REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 340_000, 64
+
+
+def id_lists(encoded: list[bytes]) -> pa.ListArray:
+    """An Arrow array with one list of ids for each item."""
+    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int64) // 4
+    ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
+def joined(lists: pa.ListArray, ends: pa.Array) -> pa.ListArray:
+    """Neighbouring lists put together: those between each two of ``ends``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(ends), lists.values)
+
+
+def by_word(texts: pa.ListArray, ids_of_words: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
+    """Ids of texts that are cut into words, each different word looked up once."""
+    words = texts.flatten().dictionary_encode()
+    return joined(id_lists(ids_of_words(words.dictionary.to_pylist())).take(words.indices), texts.offsets)
 
 
 class WordIds(dict):
@@ -45,14 +68,34 @@ def ids_of(tokenizer, text: str) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def load(path: str):
-    """A function from a text to its ids (as bytes of 32-bit numbers), read once by each worker."""
+def tokenizer_at(path: str):
+    """The tokenizer at ``path``, read once by each worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    if tokenizer.encode("a  b", add_special_tokens=False).ids == [
-            i for word in "ab" for i in tokenizer.encode(word, add_special_tokens=False).ids]:
-        known = WordIds(tokenizer)
-        return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
-    return lambda text: ids_of(tokenizer, text)
+    return Tokenizer.from_file(path)
+
+
+class TextIds:
+    """Ids of texts. The words met so far are remembered for as long as this object is kept."""
+
+    def __init__(self, path: str):
+        self.tokenizer = tokenizer_at(path)
+        apart = [i for word in "ab" for i in self.tokenizer.encode(word, add_special_tokens=False).ids]
+        whole = self.tokenizer.encode("a  b", add_special_tokens=False).ids
+        self.known = WordIds(self.tokenizer) if whole == apart else None
+
+    def __call__(self, text: str) -> bytes:
+        """Ids of one text, as the bytes of little-endian 32-bit numbers."""
+        return self.lists(pa.array([text], pa.string())).values.to_numpy().tobytes()
+
+    def lists(self, texts: pa.Array) -> pa.ListArray:
+        if self.known is None:
+            return id_lists([ids_of(self.tokenizer, text) for text in texts.to_pylist()])
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        return by_word(cut, lambda words: [*map(self.known.__getitem__, words)])
+
+
+def load(path: str) -> TextIds:
+    """Ids by the tokenizer file at ``path``, with no words remembered yet."""
+    return TextIds(path)

@@ -131,6 +131,18 @@ def test_every_character_beside_punctuation_gets_the_library_s_ids():
         assert np.frombuffer(ids_of(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_leaves_nothing_behind_and_moves_no_ids(spark):
+    path, key = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "spark.sql.autoBroadcastJoinThreshold"
+    assert token_ids.load(path)("some words") and not token_ids.load(path).known
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        packed = packing.pack_documents(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), path)
+        assert "SortMergeJoin" not in packed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_chat_events_fold_into_final_messages(spark):
     # An invented log: streamed pieces, an edit, an answer made again, and the template's own strings.
     log = [(1, 0, "message", None, "user", "Hi"), (1, 1, "message", None, "assistant", "He"), (1, 2, "delta", None, None, "llo"),

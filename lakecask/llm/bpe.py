@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, with the merges of a vocabulary file.
 
-Texts are cut at single spaces, where no token reaches across, and each worker remembers
-the ids of the words it met. The new words of a batch are merged together, one merge in
-each word at a time.
+Texts are cut at single spaces and line ends, where no token reaches across, and each worker
+remembers the ids of the words it met. The new words of a batch are merged together, one merge
+in each word at a time.
 """
 
 from __future__ import annotations
@@ -10,26 +10,32 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import ship_package
+from .token_ids import by_word, id_lists, joined
 
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-TWO_SPACES = re.compile(r"\s\s")
-
-#: Words that a worker remembers at once; it then starts anew. Longer ones are soon forgotten.
-REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
-#: Characters of text that are encoded together.
-AT_ONCE = 1_000_000
+#: White space that can share a token with more of it. Texts with neither that nor special tokens can be cut at
+#: each space and line end.
+JOINED_SPACES = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]([\s\x0B\x1C-\x1F\x{85}\p{Z}]|\z)"
+
+#: Words that a worker remembers at once; it then starts anew. Longer ones aren't remembered.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
+#: Bytes of text that are encoded together.
+AT_ONCE = 2_000_000
 #: From this many bytes on, a word's next merge comes from a heap instead of a scan.
 LONG_WORD = 128
+#: Words that are merged side by side.
+MERGED_AT_ONCE = 20_000
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -68,10 +74,9 @@ class ByteBpe:
             bytes_of[i] = token.encode()
         self.token_bytes = np.array([*bytes_of, None], dtype=object)[:-1]
         self.special = special
+        #: Ids, as bytes of little-endian 32-bit numbers, of words after a space, or after the line end they start with.
+        self.known: dict[str, bytes] = {}
         self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        #: Ids, as bytes of little-endian 32-bit numbers, of words after a space and of other pieces.
-        self.spaced: dict[str, bytes] = {}
-        self.exact: dict[str, bytes] = {}
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge ranks of pairs of ids; ``NO_MERGE`` for pairs that never merge."""
@@ -146,54 +151,60 @@ class ByteBpe:
             return PIECES.findall(text)
         return [p for part in self.at_special.split(text) for p in ([part] if part in self.special else PIECES.findall(part))]
 
-    def learn(self, known: dict[str, bytes], new: list[str], space: str = "") -> None:
-        """Put the ids of ``new`` texts into ``known``."""
-        split = [self.pieces(space + x) for x in new]
-        words = list({p for pieces in split for p in pieces})
-        raw = sorted((w.encode() for w in words if w not in self.special), key=len)
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, as the bytes of little-endian 32-bit numbers."""
+        raw = [p.encode() for p in pieces]
         ids = {token.encode(): np.array([i], dtype="<i4").tobytes() for token, i in self.special.items()}
-        for least, most in zip((0, 8, 12, 16, 24, 48), (8, 12, 16, 24, 48, LONG_WORD)):
-            if some := [w for w in raw if least < len(w) <= most]:
+        words = sorted((w for w in raw if w not in ids), key=len)
+        at = 0
+        for most in (4, 6, 8, 10, 12, 16, 24, 48, LONG_WORD):
+            end = bisect_right(words, most, at, key=len)
+            for some in (words[i:min(i + MERGED_AT_ONCE, end)] for i in range(at, end, MERGED_AT_ONCE)):
                 ids.update(zip(some, self.merge(some)))
-        ids.update((w, self.merge_long(w)) for w in raw if len(w) > LONG_WORD)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-        known.update((x, b"".join([ids[p.encode()] for p in pieces])) for x, pieces in zip(new, split))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as the bytes of little-endian 32-bit numbers."""
-        first, rest = [], []
-        for text in texts:
-            if TWO_SPACES.search(text):
-                first.append(self.pieces(text))
-                rest.append([])
-            else:
-                words = text.split(" ")
-                first.append(words[:1])
-                rest.append(words[1:])
-        long = []
-        for known, lists, space in ((self.exact, first, ""), (self.spaced, rest, " ")):
-            asked = set().union(*lists)
-            if new := [x for x in asked if x not in known]:
-                self.learn(known, new, space)
-                long += [(known, x) for x in new if len(x) > LONGEST_REMEMBERED]
-                if len(known) < len(asked):
-                    self.learn(known, [x for x in asked if x not in known], space)
-        ids = [b"".join([*map(self.exact.__getitem__, a), *map(self.spaced.__getitem__, b)]) for a, b in zip(first, rest)]
-        for known, x in long:
-            known.pop(x, None)
+            at = end
+        ids.update((w, self.merge_long(w)) for w in words[at:])
+        return [*map(ids.__getitem__, raw)]
+
+    def encode_cut(self, pieces: list[str], ends: np.ndarray) -> pa.ListArray:
+        """Ids of texts from their pieces: each text has those between two of ``ends``."""
+        different = pa.array(pieces, pa.string()).dictionary_encode()
+        ids = id_lists(self.encode_pieces(different.dictionary.to_pylist()))
+        return joined(ids.take(different.indices), pa.array(ends, pa.int32()))
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of different words, each after a space or the line end that it starts with."""
+        new = [w for w in words if w not in self.known]
+        spaced = [w if w[0] == "\n" else " " + w for w in new]
+        pieces = self.pieces("".join(spaced))
+        ends = np.cumsum([0, *map(len, pieces)]).searchsorted(np.cumsum([0, *map(len, spaced)]))
+        lists = self.encode_cut(pieces, ends)
+        raw, at = lists.values.to_numpy().tobytes(), (4 * lists.offsets.to_numpy()).tolist()
+        learnt = dict(zip(new, [raw[a:b] for a, b in zip(at, at[1:])]))
+        ids = [learnt[w] if w in learnt else self.known[w] for w in words]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+        self.known.update((w, i) for w, i in learnt.items() if len(w) <= LONGEST_REMEMBERED)
         return ids
 
-    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """``encode`` over any number of texts, some at a time."""
-        some, size = [], 0
-        for text in texts:
-            some.append(text)
-            size += len(text)
-            if size >= AT_ONCE:
-                yield from self.encode(some)
-                some, size = [], 0
-        yield from self.encode(some)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text. Those cut into words are read after a line end, whose id is then left out."""
+        whole = pc.match_substring_regex(texts, "|".join([JOINED_SPACES, *map(re.escape, self.special)]))
+        split = [self.pieces(text) for text in texts.filter(whole).to_pylist()]
+        others = self.encode_cut([p for pieces in split for p in pieces], np.cumsum([0, *map(len, split)]))
+        lines = pc.replace_substring(texts.filter(pc.invert(whole)), "\n", " \n")
+        ids = by_word(pc.split_pattern(pc.binary_join_element_wise("\n", lines, ""), " "), self.encode_words)
+        starts = ids.offsets.to_numpy()
+        ids = pa.ListArray.from_arrays(pa.array(starts - np.arange(len(starts), dtype=np.int32)),
+                                       pa.array(np.delete(ids.values.to_numpy(), starts[:-1])))
+        order = np.argsort(np.argsort(whole.to_numpy(False), kind="stable"))
+        return pa.concat_arrays([ids, others]).take(pa.array(order))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """``encode`` over any number of texts, some at a time; null counts as empty."""
+        texts = texts.fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // AT_ONCE
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self.encode(texts[a:b]) for a, b in zip(starts, starts[1:])])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(self.token_bytes[ids].tolist()).decode("utf-8", "replace")
@@ -205,19 +216,11 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def id_lists(encoded: list[bytes]) -> pa.Array:
-    """An Arrow array with one list of ids for each item."""
-    ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int64)
-    ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
-
-
 def encoded(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column; an empty array for a null or empty text."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = load(vocabulary)
-        return id_lists(list(bpe.encode_all(t.as_py() or "" for t in texts)))
+        return load(vocabulary).encode_all(texts)
 
     return encode(text)
 
